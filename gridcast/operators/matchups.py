@@ -44,6 +44,23 @@ def build_features(games: DataFrame, maps: DataFrame, keys: list[str], out_cols:
     return joined.select(*cols)
 
 
-def complete_rows(df: DataFrame, features: str = "features") -> DataFrame:
-    """Rows whose feature map holds no null value."""
-    return df.where(F.forall(F.map_values(F.col(features)), lambda v: v.isNotNull()))
+def feature_names(df: DataFrame, features: str = "features") -> list[str]:
+    """Sorted names of every feature present in any row.
+
+    The list is bounded by the width of the statistics tables, so it is
+    collected to fix one feature order for models.
+    """
+    keys = df.select(F.explode(F.map_keys(F.col(features))).alias("k")).distinct()
+    return sorted(r["k"] for r in keys.collect())
+
+
+def complete_rows(df: DataFrame, features: str = "features",
+                  names: list[str] | None = None) -> DataFrame:
+    """Rows that hold every feature of ``names`` (by default every feature
+    seen in ``df``) with a non-null value; a feature a row lacks counts as
+    null."""
+    names = feature_names(df, features) if names is None else names
+    m = F.col(features)
+    has_all = F.forall(F.array(*[F.lit(n) for n in names]),
+                       lambda k: F.element_at(m, k).isNotNull()) if names else F.lit(True)
+    return df.where(has_all)

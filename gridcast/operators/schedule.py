@@ -9,6 +9,7 @@ from gridcast.functions import parse_date, parse_week, strip_key
 from gridcast.functions.cleaning import INTEGER_PATTERN
 from gridcast.operators.names import canonicalize
 from gridcast.operators.stats import unique_pages
+from gridcast.session import materialize
 from gridcast.sources.pages import extract_schedule_rows
 
 # Cells of a game row: date, visitor, visitor points, home, home points.
@@ -22,7 +23,7 @@ def parsed_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFra
     p = unique_pages(pages)
     if usable_only:
         p = p.where(F.col("http_status") == 200)
-    return extract_schedule_rows(p, keep=["league_code", "season", "fetched_at"])
+    return materialize(extract_schedule_rows(p, keep=["league_code", "season", "fetched_at"]))
 
 
 def sections(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import flatten_header
 from gridcast.functions.cleaning import clean_stat_value, is_marked_int_metric, is_ratio_metric
 from gridcast.operators.names import canonicalize
+from gridcast.session import materialize
 from gridcast.sources.pages import extract_stat_rows
 
 # Statistics categories and sides of every league-season, in page order.
@@ -27,9 +28,19 @@ GAME_COUNT_MARKER = "Gms"
 PAGE_META = ["league_code", "season", "category", "side", "fetched_at", "http_status"]
 
 
+# Parsing tasks per core: pages are small in bytes but costly to parse, so
+# they are spread by count, not left to size-based partition coalescing.
+PARSE_TASKS_PER_CORE = 3
+
+
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """Stored pages with repeated rows (same ``page_id``) counted once."""
-    return pages.dropDuplicates(["page_id"])
+    """Stored pages with repeated rows (same ``page_id``) counted once,
+    hash-spread over enough partitions to keep every core parsing.
+
+    The dedupe reuses the ``page_id`` partitioning, so it adds no shuffle.
+    """
+    n = pages.sparkSession.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE
+    return pages.repartition(n, "page_id").dropDuplicates(["page_id"])
 
 
 def parsed_stat_pages(pages: DataFrame) -> DataFrame:
@@ -39,7 +50,7 @@ def parsed_stat_pages(pages: DataFrame) -> DataFrame:
     the page's league, season, category, side and fetch time.
     """
     ok = unique_pages(pages).where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return extract_stat_rows(ok, keep=["league_code", "season", "category", "side", "fetched_at"])
+    return materialize(extract_stat_rows(ok, keep=["league_code", "season", "category", "side", "fetched_at"]))
 
 
 def column_names(paths) -> F.Column:

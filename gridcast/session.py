@@ -6,13 +6,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "gridcast",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Adaptive execution is on so that joins against small dimension sides
@@ -33,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory is not None:
+        conf["spark.driver.memory"] = driver_memory
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -55,6 +58,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used after expensive Python steps (page parsing) whose output feeds
+    several branches of a plan: the rows are written to the shared
+    checkpoint folder, so later stages, retries and lost executors read
+    them back instead of parsing the pages again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the shared checkpoint folder for one job's output."""
     base = checkpoint_dir(spark)
