@@ -153,3 +153,16 @@ def stat_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "stat_pages")
     cells = st.stat_cells(st.parsed_stat_pages(pages), _teams(spark, data_dir))
     return st.snapshot_changes(cells)
+
+
+def matchup_tables(spark: SparkSession, data_dir: str, final_week: int = 14,
+                   first_week: int = 15) -> tuple[DataFrame, DataFrame]:
+    """Training matchups (with label) and upcoming matchups from one parse
+    of the pages and one profile table."""
+    games = ingest_schedule_pages(spark, data_dir)
+    maps = _profile_maps(spark, data_dir)
+    out = GAME_KEY + ["week", "date_text", "home", "visitor"]
+    train = build_features(sch.training_games(games, final_week), maps, ["league_code", "season"], out, label=True)
+    upcoming = build_features(sch.upcoming_games(games, first_week), maps, ["league_code", "season"], out,
+                              label=False)
+    return train, upcoming

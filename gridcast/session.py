@@ -70,6 +70,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def size_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Repartition ``df`` to about ``rows_per_partition`` rows per partition.
+
+    Iterative fitting runs one job per optimizer step; tiny inputs spread
+    over many partitions spend that step on task overhead, large inputs
+    need many partitions.  The count is one cheap pass over materialized
+    rows.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    return df.repartition(parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the shared checkpoint folder for one job's output."""
     base = checkpoint_dir(spark)
