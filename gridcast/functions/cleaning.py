@@ -57,7 +57,7 @@ def parse_ratio(c) -> Column:
 
     Exactly one '/' with numbers on both sides gives their quotient (0.0 for
     a zero denominator); any other text with '/' gives 0.0; a plain number
-    passes; other text gives 0.0; a missing cell stays null.
+    passes; other text gives 0.0; a missing cell (null or blank) stays null.
     """
     text = strip_key(_col(c))
     parts = F.split(text, "/", -1)
@@ -65,7 +65,7 @@ def parse_ratio(c) -> Column:
     den = _number(strip_key(F.get(parts, 1)))
     ratio = F.when((F.size(parts) == 2) & num.isNotNull() & den.isNotNull(),
                    F.coalesce(F.try_divide(num, F.when(den != 0, den)), F.lit(0.0)))
-    return (F.when(_col(c).isNull(), F.lit(None).cast("double"))
+    return (F.when(_col(c).isNull() | (text == ""), F.lit(None).cast("double"))
             .when(F.contains(text, F.lit("/")), F.coalesce(ratio, F.lit(0.0)))
             .otherwise(F.coalesce(_number(text), F.lit(0.0))))
 

@@ -116,7 +116,7 @@ def header_names(pages: DataFrame) -> DataFrame:
     """Each distinct (category, header path) of the selected tables with its
     flattened name, and whether that name collides with another column of
     the same page."""
-    parsed = extract_stat_rows(pages.where(F.col("html").isNotNull()), keep=["category"])
+    parsed = extract_stat_rows(unique_pages(pages).where(F.col("html").isNotNull()), keep=["category"])
     marks = parsed.where((F.col("row_no") == 0) & F.col("table_found"))
     cols = marks.select("page_id", "category",
                         F.posexplode("header_paths").alias("col_no", "path"))

@@ -77,6 +77,22 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     return rows
 
 
+def unique_header(names: list[str | None]) -> list[str]:
+    """Header names made unique: empty ones become 'Unnamed: <i>', repeats
+    get '.1', '.2' appended."""
+    seen: dict[str, int] = {}
+    out = []
+    for i, name in enumerate(names):
+        name = name if name not in (None, "") else f"Unnamed: {i}"
+        if name in seen:
+            seen[name] += 1
+            name = f"{name}.{seen[name]}"
+        else:
+            seen[name] = 0
+        out.append(name)
+    return out
+
+
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -84,9 +100,10 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = first_sheet_rows(bytes(content))
             if not rows:
                 continue
-            header = [h if h is not None else "" for h in rows[0]]
+            header = unique_header(rows[0])
+            width = len(header)
             for r, cells in enumerate(rows[1:], start=1):
-                out.append((path, r, header, cells))
+                out.append((path, r, header, (cells + [None] * width)[:width]))
         yield pd.DataFrame.from_records(out, columns=["path", "row_no", "header", "cells"])
 
 
@@ -102,7 +119,6 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType | str,
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     cells = files.mapInPandas(_parse, CELL_SCHEMA)
-    named = cells.select("path", "row_no", F.map_from_arrays(
-        F.slice("header", 1, F.size("cells")), F.col("cells")).alias("m"))
+    named = cells.select("path", "row_no", F.map_from_arrays("header", "cells").alias("m"))
     cols = [F.element_at("m", F.lit(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     return named.select("path", "row_no", *cols)
