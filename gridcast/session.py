@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -97,9 +97,27 @@ def _map_pages(parse_one, keep: list[str], columns: list[str]):
     return run
 
 
+# Largest Arrow batch handed to one parsing call: pages are large strings,
+# so batches are bounded in bytes, not only in rows.
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _bound_batches(spark) -> None:
+    """Cap the session's Arrow batch size in bytes unless it is already lower."""
+    current = spark.conf.get(ARROW_BATCH_KEY, None)
+    try:
+        value = int(str(current)) if current else 0
+    except ValueError:
+        value = 0
+    if value <= 0 or value > ARROW_BATCH_BYTES:
+        spark.conf.set(ARROW_BATCH_KEY, str(ARROW_BATCH_BYTES))
+
+
 def _run_extraction(pages: DataFrame, parse_one, columns: list[str], schema: str,
                     keep: list[str]) -> DataFrame:
     keep = [c for c in keep if c not in ("page_id", "html")]
+    _bound_batches(pages.sparkSession)
     carried = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in keep)
     out_schema = f"{carried}, {schema}" if keep else schema
     ship_package(pages.sparkSession)
