@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -69,7 +70,12 @@ def materialize(df: DataFrame) -> DataFrame:
     them back instead of parsing the pages again.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # The checkpoint writer reads its input a second time; keeping it for
+    # that one read saves recomputing the plan.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def size_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
