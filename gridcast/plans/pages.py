@@ -16,6 +16,7 @@ from gridcast.functions import (
 from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
+from gridcast.session import materialize
 from gridcast.sources.pages import extract_schedule_rows, extract_stat_rows
 from gridcast.sources.tables import read_table
 
@@ -158,9 +159,9 @@ def stat_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def matchup_tables(spark: SparkSession, data_dir: str, final_week: int = 14,
                    first_week: int = 15) -> tuple[DataFrame, DataFrame]:
     """Training matchups (with label) and upcoming matchups from one parse
-    of the pages and one profile table."""
-    games = ingest_schedule_pages(spark, data_dir)
-    maps = _profile_maps(spark, data_dir)
+    of the pages and one profile table, both computed once."""
+    games = materialize(ingest_schedule_pages(spark, data_dir))
+    maps = materialize(_profile_maps(spark, data_dir))
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
     train = build_features(sch.training_games(games, final_week), maps, ["league_code", "season"], out, label=True)
     upcoming = build_features(sch.upcoming_games(games, first_week), maps, ["league_code", "season"], out,
