@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# File names of a family of statistics tables: <season>_<category>_<side>.
+TABLE_NAME_PATTERN = r"(\d{4})_([A-Za-z-]+)_([A-Za-z]+)\.[A-Za-z]+$"
+
+
+def scan_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a folder of tables named ``<season>_<category>_<side>`` as one
+    DataFrame with ``season``, ``category`` and ``side`` taken from each
+    file name (CSV files have a header row; column types are inferred)."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "true")
+    df = reader.option("recursiveFileLookup", "true").load(path)
+    name = F.col("_metadata.file_path")
+    return df.select(
+        "*",
+        F.regexp_extract(name, TABLE_NAME_PATTERN, 1).cast("int").alias("season"),
+        F.regexp_extract(name, TABLE_NAME_PATTERN, 2).alias("category"),
+        F.regexp_extract(name, TABLE_NAME_PATTERN, 3).alias("side"))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | tuple[str, ...] = (),
                 skip_empty: bool = False) -> bool:
