@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Bits of the 64-bit hash that pick a bucket: up to 65536 buckets per group.
 HASH_BUCKET_SHIFT = 48
+# Keys per bucket inside one date when ranking in time order.
+KEY_BUCKET_SHIFT = 20
 
 
 def seeded_hash(seed: int, key) -> F.Column:
@@ -72,8 +74,12 @@ def random_split(df: DataFrame, key: str, group: list[str], seed: int = 54,
 def tail_holdout(df: DataFrame, group: list[str], date_col: str, key: str,
                  train_share: float = 0.8) -> DataFrame:
     """Time-ordered split: per group the first floor(train_share * n) rows by
-    (date, key) are ``train``, the rest ``validation``; ``position`` is kept."""
-    bucket = F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01")), F.lit(-(2 ** 31)))
+    (date, key) are ``train``, the rest ``validation``; ``position`` is kept.
+
+    Buckets are (date, key range), so even a date holding a large share of
+    a group is ranked in many tasks; the key must be an integer."""
+    day = F.coalesce(F.datediff(F.col(date_col), F.lit("1970-01-01")), F.lit(-(2 ** 31)))
+    bucket = F.struct(day.alias("day"), F.shiftright(F.col(key), KEY_BUCKET_SHIFT).alias("block"))
     ranked = exact_positions(df, group, bucket, [date_col, key])
     is_train = F.col("position") <= _floor_share(F.col("group_rows"), train_share)
     return ranked.withColumn("part", F.when(is_train, "train").otherwise("validation")).drop("group_rows")

@@ -72,3 +72,15 @@ def test_tail_holdout_in_time_order(spark):
     order = sorted(rows, key=lambda r: (r[3], r[0]))
     want = {r[0]: ("train" if i < 18 else "validation", i + 1) for i, r in enumerate(order)}
     assert {r["game_id"]: (r["part"], r["position"]) for r in out} == want
+
+
+def test_tail_holdout_one_date_across_key_blocks(spark):
+    import datetime
+    day = datetime.date(2025, 9, 7)
+    ids = [(i * 7919 % 50) * (1 << 19) + i for i in range(50)]
+    rows = [(g, "L", 2025, day if g % 3 else day - datetime.timedelta(days=1)) for g in ids]
+    df = spark.createDataFrame(rows, "game_id long, league_code string, season int, game_date date")
+    out = {r["game_id"]: (r["part"], r["position"])
+           for r in sp.tail_holdout(df.repartition(4), ["league_code", "season"], "game_date", "game_id").collect()}
+    order = sorted(rows, key=lambda r: (r[3], r[0]))
+    assert out == {r[0]: ("train" if i < 40 else "validation", i + 1) for i, r in enumerate(order)}
