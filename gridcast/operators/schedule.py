@@ -20,10 +20,11 @@ DATE_CELL, VISITOR_CELL, VISITOR_PTS_CELL, HOME_CELL, HOME_PTS_CELL = range(GAME
 def parsed_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFrame:
     """Parse schedule pages once; with ``usable_only`` only fetches with
     status 200 are read."""
-    p = unique_pages(pages)
+    keep = ["league_code", "season", "fetched_at"]
+    p = pages.where(F.col("html").isNotNull())
     if usable_only:
         p = p.where(F.col("http_status") == 200)
-    return materialize(extract_schedule_rows(p, keep=["league_code", "season", "fetched_at"]))
+    return materialize(extract_schedule_rows(unique_pages(p.select("page_id", *keep, "html")), keep=keep))
 
 
 def sections(parsed: DataFrame) -> DataFrame:

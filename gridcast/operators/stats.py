@@ -35,12 +35,14 @@ PARSE_TASKS_PER_CORE = 3
 
 def unique_pages(pages: DataFrame) -> DataFrame:
     """Stored pages with repeated rows (same ``page_id``) counted once,
-    hash-spread over enough partitions to keep every core parsing.
+    spread evenly over enough partitions to keep every core parsing.
 
-    The dedupe reuses the ``page_id`` partitioning, so it adds no shuffle.
+    The dedupe is an aggregation, so copies are combined within each input
+    partition before the shuffle; a page copied many times never lands in
+    one task.  The even spread afterwards moves each distinct page once.
     """
     n = pages.sparkSession.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE
-    return pages.repartition(n, "page_id").dropDuplicates(["page_id"])
+    return pages.dropDuplicates(["page_id"]).repartition(n)
 
 
 def parsed_stat_pages(pages: DataFrame) -> DataFrame:
@@ -49,8 +51,10 @@ def parsed_stat_pages(pages: DataFrame) -> DataFrame:
     One marker row per page (``row_no`` 0) and one row per body row, with
     the page's league, season, category, side and fetch time.
     """
-    ok = unique_pages(pages).where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    return materialize(extract_stat_rows(ok, keep=["league_code", "season", "category", "side", "fetched_at"]))
+    keep = ["league_code", "season", "category", "side", "fetched_at"]
+    ok = unique_pages(pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
+                      .select("page_id", *keep, "html"))
+    return materialize(extract_stat_rows(ok, keep=keep))
 
 
 def column_names(paths) -> F.Column:
@@ -116,7 +120,8 @@ def header_names(pages: DataFrame) -> DataFrame:
     """Each distinct (category, header path) of the selected tables with its
     flattened name, and whether that name collides with another column of
     the same page."""
-    parsed = extract_stat_rows(unique_pages(pages).where(F.col("html").isNotNull()), keep=["category"])
+    parsed = extract_stat_rows(unique_pages(pages.where(F.col("html").isNotNull()).select("page_id", "category", "html")),
+                               keep=["category"])
     marks = parsed.where((F.col("row_no") == 0) & F.col("table_found"))
     cols = marks.select("page_id", "category",
                         F.posexplode("header_paths").alias("col_no", "path"))
@@ -142,9 +147,9 @@ def ingest_audit(pages: DataFrame) -> DataFrame:
     ``no_table`` (no table with both classes), ``empty`` (no body row),
     else ``saved``; ``rows`` counts the body rows that were read.
     """
-    meta = unique_pages(pages).select(
+    meta = pages.select(
         "page_id", "league_code", "season", "category", "side", "fetched_at", "http_status",
-        F.col("html").isNull().alias("no_html"))
+        F.col("html").isNull().alias("no_html")).dropDuplicates(["page_id"])
     latest = meta.groupBy("league_code", "season", "category", "side").agg(
         F.max_by(F.struct("page_id", "fetched_at", "http_status", "no_html"),
                  F.struct("fetched_at", "page_id")).alias("p")).select(
