@@ -148,3 +148,30 @@ def test_matchups_are_antisymmetric(spark, data_dir):
     assert "Gms_overall_offense" not in f
     assert f["Kicking FG_scoring_offense"] is None
     assert f["Kicking PAT_scoring_offense"] == 0.0
+
+
+def test_parse_week_headers(spark, data_dir):
+    got = {r["header"]: r["week"] for r in P.parse_week_headers(spark, data_dir).collect()}
+    assert got == {"Week 1": 1, "Week 2": 2, "Week 15": 15, "Week 16": 16}
+
+
+def test_preferred_cell_text(spark, data_dir):
+    got = {r["cell_html"]: r["text"] for r in P.preferred_cell_text(spark, data_dir).collect()}
+    date_cell = '<td><span class="d-none d-xl-inline">09/04/2025</span><span>9/4</span></td>'
+    assert got[date_cell] == "09/04/2025"
+    assert got["<td>Team 11<br></td>"] == "Team 11"
+    assert "<td>Team 03</td>" in got
+
+
+def test_cell_parsers_on_page_cells(spark, data_dir):
+    ratios = {r["raw"]: r["value"] for r in P.parse_ratio_cells(spark, data_dir).collect()}
+    assert ratios == {"3/4": 0.75, "2/0": 0.0, "": None, "1/2/3": 0.0}
+    numbers = {r["raw"]: r["value"] for r in P.parse_numbers(spark, data_dir).collect()}
+    assert numbers["1,204"] == 1204.0 and numbers["--"] is None and numbers["99t"] is None
+
+
+def test_stat_snapshot_changes(spark, data_dir):
+    rows = {(r["team"], r["metric"]): (r["previous"], r["current"], r["change"])
+            for r in P.stat_snapshot_changes(spark, data_dir).collect()}
+    assert rows[("Team 03", "Returns Yds")] == (1000.0, 1204.0, 204.0)
+    assert rows[("Team 11", "Returns Yds")] == (None, None, None)
