@@ -7,10 +7,11 @@ and form a stretch of text; each passage lies in exactly one stretch.
 
 Stretches with an anchor that occurs once hold no repeats.  Equal stretches
 are repeats as a whole.  Only different stretches that share an anchor are
-compared, in bounded groups, by a run-length index: these texts repeat each
-other almost everywhere, which is where such an index is small.  An anchor
-with too many different stretches for one group is settled by counting the
-hashes of its passages.
+looked into.  Their passages are taken 64 at a time, by distance from the
+anchor; such neighbours have a core of 337 bytes in common.  Where cores are
+equal, only the bytes around them are left to compare.  These short texts,
+with the core as a single letter, repeat each other almost everywhere, and a
+run-length index finds their matches.
 """
 
 from __future__ import annotations
@@ -21,25 +22,27 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.run_length_index import repeated_starts
+from gridcast.llm.run_length_index import RunLengthIndex
 from gridcast.llm.text import annotate, stored
 from gridcast.session import ship_package
 
 PASSAGE = 400
 ANCHOR = 16
-#: Different stretches of one anchor that a run-length index may take on.
-MOST_STRETCHES = 500
-#: Text that one run-length index holds, about.
-INDEX_BYTES = 1_000_000
+#: Neighbouring passages that share a core.
+NEIGHBOURS = 64
+#: Different surroundings of one core that a run-length index may take on.
+MOST_VARIANTS = 8000
+#: Surroundings that one run-length index holds, about.
+INDEX_ROWS = 8000
 #: Bytes of a text that are hashed at a time.
 SLICE = 1 << 22
 
 
-def anchor_stretches(data: bytes, passage: int = PASSAGE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of each stretch of a text."""
+def anchor_stretches(data: bytes, passage: int = PASSAGE) -> tuple[np.ndarray, ...]:
+    """Anchor hash, anchor place, start and end of each stretch of a text."""
     found = []
     for at in range(0, max(0, len(data) - passage + 1), SLICE):
         part = np.frombuffer(data, np.uint8, min(len(data) - at, SLICE + passage - 1), at)
@@ -61,8 +64,8 @@ def anchor_stretches(data: bytes, passage: int = PASSAGE) -> tuple[np.ndarray, n
         anchor = (np.minimum(backward[:n], forward[wide - 1:wide - 1 + n]) & low).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], n) - 1
-        found.append((value[anchor[first]], at + first, at + last + passage))
-    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 3
+        found.append((value[anchor[first]], at + anchor[first], at + first, at + last + passage))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 4
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -75,17 +78,51 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def digest(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
+
+
+def surroundings(data: bytes, place: int, start: int, end: int, passage: int) -> list[tuple]:
+    """Core hash, first passage, bytes before and bytes after the core, for each set of neighbours."""
+    out = []
+    for near in range((place - end + passage) // NEIGHBOURS * NEIGHBOURS, place - start + 1, NEIGHBOURS):
+        core, stop = place - near, place - near - NEIGHBOURS + 1 + passage
+        first, last = max(start, core - NEIGHBOURS + 1), min(end - passage, core)
+        out.append((digest(data[core:stop]) ^ near, first, data[first:core], data[stop:last + passage]))
+    return out
+
+
+def matched_passages(cores: np.ndarray, before: list[bytes], after: list[bytes]) -> list[np.ndarray]:
+    """For each core with its surroundings, which of its passages others hold too, from 0.
+
+    A passage spans ``NEIGHBOURS`` letters here: the core and all but one
+    byte of a full surrounding.
+    """
+    _, core = np.unique(cores, return_inverse=True)
+    pieces = [np.concatenate([np.frombuffer(b, np.uint8).astype(np.int64), [256 + core[i]],
+                              np.frombuffer(a, np.uint8).astype(np.int64)])
+              for i, (b, a) in enumerate(zip(before, after, strict=True))]
+    matched = RunLengthIndex(pieces).matching_statistics()
+    out, at = [], 0
+    for i, piece in enumerate(pieces):
+        # Passages start at or before the core and end behind it.
+        starts = np.arange(len(piece) - NEIGHBOURS + 1)
+        out.append(starts[matched[at + starts] >= NEIGHBOURS])
+        at += len(piece) + 1
+    return out
+
+
 def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: int = PASSAGE,
-                      most_stretches: int = MOST_STRETCHES, index_bytes: int = INDEX_BYTES, with_text: bool = False) -> DataFrame:
+                      most_variants: int = MOST_VARIANTS, with_text: bool = False) -> DataFrame:
     """Remove every byte inside a passage that also starts anywhere else.
 
     Texts are UTF-8 bytes; matches stay inside a document and are judged on
     the input.  Returns ``document``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (unbroken removed runs), ``kept_sha256`` and, with
-    ``with_text``, the remaining bytes as ``kept_bytes``.
-    Null texts count as empty; texts shorter than a passage stay whole;
-    repeated rows remove each other.  ``docs`` must be a stored table, since
-    its rows are read again and matched by their position.
+    ``with_text``, the remaining bytes as ``kept_bytes``.  Null texts count
+    as empty; texts shorter than a passage stay whole; repeated rows remove
+    each other.  ``docs`` must be a stored table, since its rows are read
+    again and matched by their position.
     """
     kept = docs.columns if keep is None else keep
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"), "text",
@@ -96,70 +133,90 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
         out = defaultdict(list)
         for text in texts:
             data = (text or "").encode()
-            anchor, start, end = anchor_stretches(data, passage)
-            out["anchor"].append(anchor.view(np.int64))
-            out["start"].append(start)
-            out["length"].append((end - start).astype(np.int32))
-            out["content"].append(np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start, end, strict=True)],
-                                           np.uint64).view(np.int64))
+            anchor, place, start, end = anchor_stretches(data, passage)
+            content = np.array([digest(data[a:b]) for a, b in zip(start, end, strict=True)], np.int64)
+            # Stretches that the text itself repeats are settled here and passed on once.
+            _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+            own = times[which] > 1
+            out["own"].append([x for span in merge_spans(start[own], end[own]) for x in span])
+            for name, values in (("anchor", anchor.view(np.int64)), ("content", content), ("place", place),
+                                 ("start", start), ("end", end)):
+                out[name].append(values[first])
+            out["times"].append(times)
         return out
 
-    stretches = annotate(numbered.select("row", "text"), "anchor array<long>, start array<long>, length array<int>, "
-                                                         "content array<long>", describe, ["row"])
-    stretches = stretches.where(F.size("anchor") > 0).select(
-        "document.row", F.explode(F.arrays_zip("anchor", "start", "length", "content")).alias("s")).select("row", "s.*")
-    same = Window.partitionBy("anchor", "content")
-    first = same.orderBy("row", "start")
-    anchor = Window.partitionBy("anchor")
-    # Rows of an anchor that occurs once are dropped here, before anything is stored.
-    shared = stored(stretches
-                    .withColumn("copies", F.count("*").over(same)).withColumn("nth", F.row_number().over(first))
-                    .withColumn("contents", F.sum(F.when(F.col("nth") == 1, 1)).over(anchor))
-                    .where("copies > 1 or contents > 1"), "shared-stretches")
-    asked = stored(shared.where("contents > 1 and nth = 1").groupBy("row").agg(F.collect_list(
-        F.struct("anchor", "start", "length", "copies", (F.col("contents") > most_stretches).alias("crowded")))
-        .alias("asked")), "asked-stretches")
-
-    def cut(texts: list, asked: list) -> dict:
-        out = {"pieces": [], "windows": []}
+    columns = ("anchor", "content", "place", "start", "end", "times")
+    described = stored(annotate(numbered.select("row", "text"), ", ".join(f"{c} array<long>" for c in (*columns, "own")),
+                                describe, ["row"]).where("size(anchor) > 0").select("document.*", *columns, "own"),
+                       "stretches")
+    stretches = described.select("row", F.explode(F.arrays_zip(*columns)).alias("s")).select("row", "s.*")
+    contents = stored(stretches.groupBy("anchor", "content").agg(
+        F.sum("times").alias("copies"), F.min(F.struct("row", "place", "start", "end")).alias("first")), "contents")
+    equal = (stretches.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+             .select("row", "start", "end"))
+
+    # One stretch of each content, for anchors with several contents.
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    asked = (contents.join(mixed, "anchor").select("first.*", "anchor", "copies")
+             .groupBy("row").agg(F.collect_list(F.struct("anchor", "copies", "place", "start", "end")).alias("asked")))
+
+    def look_around(texts: list, asked: list) -> dict:
+        out = defaultdict(list)
         for text, wanted in zip(texts, asked, strict=True):
             data = text.encode()
-            out["pieces"].append([b"" if s["crowded"] else data[s["start"]:s["start"] + s["length"]] for s in wanted])
-            out["windows"].append([xxhash.xxh3_64_intdigest(data[a:a + passage]) - (1 << 63) for s in wanted if s["crowded"]
-                                   for a in range(s["start"], s["start"] + s["length"] - passage + 1)])
+            found = [(s["anchor"] ^ core, first, s["copies"], before, after) for s in wanted
+                     for core, first, before, after in surroundings(data, s["place"], s["start"], s["end"], passage)]
+            for i, name in enumerate(("core", "start", "copies", "before", "after")):
+                out[name].append([f[i] for f in found])
         return out
 
-    pieces = stored(annotate(numbered.select("row", "text").join(asked, "row"), "pieces array<binary>, windows array<long>",
-                             cut, ["row", "asked"], extra=("asked",)).select("document.*", "pieces", "windows"), "pieces")
-    quiet = (pieces.select("row", F.explode(F.arrays_zip("asked", "pieces")).alias("p"))
-             .select("row", "p.asked.*", F.col("p.pieces").alias("piece")).where("not crowded"))
-    groups = 1 + (quiet.agg(F.sum("length")).first()[0] or 0) // index_bytes
+    parts = ("core", "start", "copies", "before", "after")
+    around = annotate(numbered.select("row", "text").join(asked, "row"),
+                      "core array<long>, start array<long>, copies array<long>, before array<binary>, after array<binary>",
+                      look_around, ["row"], extra=("asked",))
+    around = stored(around.select("document.row", F.explode(F.arrays_zip(*parts)).alias("s")).select("row", "s.*"),
+                    "surroundings")
+    # Equal surroundings are repeats as a whole; one of them stands for all.
+    variants = around.groupBy("core", "before", "after").agg(
+        F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
+    variants = stored(variants, "surrounding-variants")
+    size = F.octet_length("before") + F.octet_length("after") + 1 - NEIGHBOURS + passage
+    alike = (around.join(variants.where("n > 1").select("core", "before", "after"), ["core", "before", "after"])
+             .select("row", "start", (F.col("start") + size).alias("end")))
+    crowd = variants.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
+    varied = variants.join(crowd, "core").select("core", "before", "after", "copies", "first.*", "variants")
+    groups = 1 + (crowd.agg(F.sum("variants")).first()[0] or 0) // INDEX_ROWS
 
     def index(group: pa.Table) -> pa.Table:
-        starts = repeated_starts(group["piece"].to_pylist(), passage)
-        rows, begin, copies = (np.asarray(group[c]) for c in ("row", "start", "copies"))
-        out = [(rows[i], begin[i] + a, begin[i] + b) for i, s in enumerate(starts) if len(s) and copies[i] == 1
+        core, row, start, copies = (np.asarray(group[c]) for c in ("core", "row", "start", "copies"))
+        found = matched_passages(core, group["before"].to_pylist(), group["after"].to_pylist())
+        out = [(row[i], start[i] + a, start[i] + b) for i, s in enumerate(found) if len(s) and copies[i] == 1
                for a, b in merge_spans(s, s + passage)]
         return pa.table({c: pa.array([o[k] for o in out], pa.int64()) for k, c in enumerate(("row", "start", "end"))})
 
-    matched = (quiet.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+    matched = (varied.where(F.col("variants") <= most_variants)
+               .withColumn("group", F.pmod(F.xxhash64("core"), F.lit(groups)))
                .groupBy("group").applyInArrow(index, "row long, start long, end long"))
-    crowded = (pieces.select("row", F.expr("""flatten(transform(filter(asked, s -> s.crowded), s -> transform(
-                   sequence(s.start, s.start + s.length - %d), a -> struct(s.anchor, a as start, s.copies))))""" % passage)
-                             .alias("at"), "windows").where("size(windows) > 0")
-               .select("row", F.explode(F.arrays_zip("at", "windows")).alias("w")).select("row", "w.at.*", "w.windows"))
-    again = crowded.groupBy(F.col("anchor").alias("a"), F.col("windows").alias("w")).agg(F.count("*").alias("n")).where("n > 1")
-    counted = (crowded.where("copies = 1").join(again, (F.col("anchor") == F.col("a")) & (F.col("windows") == F.col("w")))
+    # A core with too many surroundings for one index: count its passages by what surrounds them.
+    single = varied.where(F.col("variants") > most_variants).select(
+        "core", "before", "after", "copies", "row", "start", F.explode(F.sequence(
+            F.lit(0), F.octet_length("before") + F.octet_length("after") + 1 - NEIGHBOURS)).alias("nth")).select(
+        "core", "copies", "row", (F.col("start") + F.col("nth")).alias("start"),
+        F.expr("substring(before, nth + 1)").alias("left"),
+        F.expr(f"substring(after, 1, {NEIGHBOURS - 1} - octet_length(before) + nth)").alias("right"))
+    counted = single.groupBy("core", "left", "right").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    counted = (single.where("copies = 1").join(counted, ["core", "left", "right"])
                .select("row", "start", (F.col("start") + passage).alias("end")))
-    spans = (shared.where("copies > 1").select("row", "start", (F.col("start") + F.col("length")).alias("end"))
-             .unionByName(matched).unionByName(counted)
+    spans = (equal.unionByName(alike).unionByName(matched).unionByName(counted)
              .groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    spans = spans.join(described.where("size(own) > 0").select("row", "own"), "row", "full")
 
-    def remove(texts: list, starts: list, ends: list) -> dict:
+    def remove(texts: list, starts: list, ends: list, own: list) -> dict:
         out = defaultdict(list)
-        for text, start, end in zip(texts, starts, ends, strict=True):
+        for text, start, end, inner in zip(texts, starts, ends, own, strict=True):
             data, rest, at = (text or "").encode(), [], 0
-            removed = merge_spans(np.array(start or [], np.int64), np.array(end or [], np.int64))
+            inner = inner or []
+            removed = merge_spans(np.array((start or []) + inner[::2], np.int64), np.array((end or []) + inner[1::2], np.int64))
             for a, b in removed:
                 rest.append(data[at:a])
                 at = b
@@ -172,7 +229,6 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
                 out["kept_bytes"].append(rest)
         return out
 
-    joined = numbered.join(spans, "row", "left")
-    found = annotate(joined, "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-                     + ", kept_bytes binary" * with_text, remove, ["document"], extra=("starts", "ends"))
+    found = annotate(numbered.join(spans, "row", "left"), "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+                     + ", kept_bytes binary" * with_text, remove, ["document"], extra=("starts", "ends", "own"))
     return found.select("document.document", *found.columns[1:])

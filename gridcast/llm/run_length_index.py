@@ -14,22 +14,18 @@ import numpy as np
 
 
 class RunLengthIndex:
-    """Index of ``pieces``, for matches of up to ``longest`` bytes.
+    """Index of ``pieces``, arrays of letters from 0.
 
     ``ends`` holds the sampled run ends: places in the joined text and the
     length matched there.
     """
 
-    def __init__(self, pieces: list[bytes], longest: int):
-        # Bytes count from 1; a 0 stands after each piece.
+    def __init__(self, pieces: list[np.ndarray]):
         lengths = np.array([len(p) + 1 for p in pieces], np.int64)
-        text = np.zeros(int(lengths.sum()), np.int64)
-        self.stop = np.cumsum(lengths) - 1
-        inside = np.ones(len(text), bool)
-        inside[self.stop] = False
-        text[inside] = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1
+        # Each piece ends in a letter of its own, so no match crosses an end.
+        text = np.concatenate([part for i, p in enumerate(pieces) for part in (p, [-1 - i])])
         self.size = len(text)
-        order, ranks = self._sort(text, longest)
+        order, ranks = self._sort(text, int(lengths.max()))
         before = np.append(text[-1:], text[:-1])[order]
         change = np.flatnonzero(before[1:] != before[:-1])
         shared = self._shared(ranks, order[change], order[change + 1])
@@ -39,7 +35,7 @@ class RunLengthIndex:
     @staticmethod
     def _sort(text: np.ndarray, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Sorted suffixes, and the rank of every place by its next 1, 2, 4, ... letters."""
-        ranks, known = [text.astype(np.int32)], 1
+        ranks, known = [np.unique(text, return_inverse=True)[1].astype(np.int32) + 1], 1
         while True:
             rank = ranks[-1].astype(np.int64)
             after = np.zeros(len(rank), np.int64)
@@ -67,18 +63,9 @@ class RunLengthIndex:
         return total
 
     def matching_statistics(self) -> np.ndarray:
-        """For each place, the longest match elsewhere, within its own piece."""
+        """For each place, the longest match elsewhere."""
         reach = np.zeros(self.size, np.int64)
         np.maximum.at(reach, self.ends[0], self.ends[0] + self.ends[1])
         place = np.arange(self.size)
-        matched = np.maximum(np.maximum.accumulate(reach) - place, 0)
-        return np.minimum(matched, self.stop[np.searchsorted(self.stop, place)] - place)
+        return np.maximum(np.maximum.accumulate(reach) - place, 0)
 
-
-def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, the starts of its strings of ``length`` bytes that the pieces hold again."""
-    index = RunLengthIndex(pieces, max(map(len, pieces)) + 1)
-    starts = np.flatnonzero(index.matching_statistics() >= length)
-    first = np.concatenate([[0], index.stop[:-1] + 1])
-    cuts = np.searchsorted(starts, np.append(first, index.size))
-    return [starts[cuts[i]:cuts[i + 1]] - first[i] for i in range(len(pieces))]
