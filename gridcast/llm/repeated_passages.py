@@ -146,18 +146,20 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
         return out
 
     columns = ("anchor", "content", "place", "start", "end", "times")
-    described = stored(annotate(numbered.select("row", "text"), ", ".join(f"{c} array<long>" for c in (*columns, "own")),
-                                describe, ["row"]).where("size(anchor) > 0").select("document.*", *columns, "own"),
+    kinds = ", ".join(f"{c} array<{'long' if c in ('anchor', 'content') else 'int'}>" for c in (*columns, "own"))
+    described = stored(annotate(numbered.select("row", "text"), kinds, describe, ["row"]).where("size(anchor) > 0").select("document.*", *columns, "own"),
                        "stretches")
+    # An anchor that occurs once holds no repeats; most rows end here.
     stretches = described.select("row", F.explode(F.arrays_zip(*columns)).alias("s")).select("row", "s.*")
-    contents = stored(stretches.groupBy("anchor", "content").agg(
-        F.sum("times").alias("copies"), F.min(F.struct("row", "place", "start", "end")).alias("first")), "contents")
-    equal = (stretches.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    anchors = stretches.groupBy("anchor").agg(F.sum("times").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+    shared = stored(stretches.join(anchors.where("n > 1").drop("n"), "anchor"), "shared-stretches")
+    contents = shared.groupBy("anchor", "content", "mixed").agg(
+        F.sum("times").alias("copies"), F.min(F.struct("row", "place", "start", "end")).alias("first"))
+    equal = (shared.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("row", "start", "end"))
 
     # One stretch of each content, for anchors with several contents.
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    asked = (contents.join(mixed, "anchor").select("first.*", "anchor", "copies")
+    asked = (contents.where("mixed").select("first.*", "anchor", "copies")
              .groupBy("row").agg(F.collect_list(F.struct("anchor", "copies", "place", "start", "end")).alias("asked")))
 
     def look_around(texts: list, asked: list) -> dict:
@@ -172,7 +174,7 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
 
     parts = ("core", "start", "copies", "before", "after")
     around = annotate(numbered.select("row", "text").join(asked, "row"),
-                      "core array<long>, start array<long>, copies array<long>, before array<binary>, after array<binary>",
+                      "core array<long>, start array<int>, copies array<int>, before array<binary>, after array<binary>",
                       look_around, ["row"], extra=("asked",))
     around = stored(around.select("document.row", F.explode(F.arrays_zip(*parts)).alias("s")).select("row", "s.*"),
                     "surroundings")
