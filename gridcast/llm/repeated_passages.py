@@ -1,7 +1,7 @@
 """Remove passages that occur more than once, in one document or in several.
 
 A passage is any string of 400 bytes.  Every passage is assigned to the
-place inside it whose next 16 bytes have the smallest hash, its anchor, so
+place inside it whose next 64 bytes have the smallest hash, its anchor, so
 equal passages have equal anchors.  The passages of one anchor place overlap
 and form a stretch of text; each passage lies in exactly one stretch.
 
@@ -30,7 +30,7 @@ from gridcast.llm.text import annotate, stored
 from gridcast.session import ship_package
 
 PASSAGE = 400
-ANCHOR = 16
+ANCHOR = 64
 #: Neighbouring passages that share a core.
 NEIGHBOURS = 64
 #: Different surroundings of one core that a run-length index may take on.
@@ -178,12 +178,15 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
                       look_around, ["row"], extra=("asked",))
     around = stored(around.select("document.row", F.explode(F.arrays_zip(*parts)).alias("s")).select("row", "s.*"),
                     "surroundings")
-    # Equal surroundings are repeats as a whole; one of them stands for all.
-    variants = around.groupBy("core", "before", "after").agg(
-        F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
-    variants = stored(variants, "surrounding-variants")
+    # A core that occurs once ends here; equal surroundings are repeats as a
+    # whole, and one of them stands for all.
+    cores = around.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    met = stored(around.join(cores, "core"), "shared-surroundings")
+    variants = stored(met.groupBy("core", "before", "after").agg(
+        F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first")),
+        "surrounding-variants")
     size = F.octet_length("before") + F.octet_length("after") + 1 - NEIGHBOURS + passage
-    alike = (around.join(variants.where("n > 1").select("core", "before", "after"), ["core", "before", "after"])
+    alike = (met.join(variants.where("n > 1").select("core", "before", "after"), ["core", "before", "after"])
              .select("row", "start", (F.col("start") + size).alias("end")))
     crowd = variants.groupBy("core").agg(F.count("*").alias("variants")).where("variants > 1")
     varied = variants.join(crowd, "core").select("core", "before", "after", "copies", "first.*", "variants")
