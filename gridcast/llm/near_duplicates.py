@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import components
-from gridcast.llm.text import annotate, hashes, stored, window_hashes
+from gridcast.llm.text import annotate, hashes, narrow, stored, window_hashes
 from gridcast.session import ship_package
 
 SHINGLE = 3
@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     classes = stored(rows.where("set_id is not null").groupBy("set_id")
                      .agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                           F.first("n").alias("n")), "shingle-classes")
-    keys = (rows.join(classes.select("row"), "row", "left_semi")
+    keys = (rows.join(narrow(classes.select("row")), "row", "left_semi")
             .select("set_id", F.explode("keys").alias("key")))
     lowest = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(lowest, "key").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
@@ -161,11 +161,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     # Documents of clusters with several sets, cut into blocks of bounded size.
     chosen = stored(classes.join(clusters, F.col("set_id") == F.col("id")).drop("id"), "cluster-classes")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    chosen = (chosen.join(blocks, "component")
-              .withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks")))
-              .select("row", "set_id", "component", "copies", "block",
-                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
-    tasks = (numbered.select("row", "text").join(chosen, "row")
+    chosen = stored(chosen.join(blocks, "component")
+                    .withColumn("block", F.pmod(F.hash("set_id"), F.col("blocks")))
+                    .select("row", "set_id", "component", "copies", "block",
+                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")), "cluster-blocks")
+    tasks = (numbered.select("row", "text").join(narrow(chosen), "row")
              .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                      "set_id", "copies", "block", "text"))
     schema = "set_id long, root long, links long"
@@ -199,9 +199,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Documents without words are in no component and all stay.
     """
-    found = near_duplicates(docs, percent, ["doc_id"]).select("document.doc_id", "row", "group")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("row")
-    stay = found.where("group is not null").groupBy("group").agg(first).select("row").union(
-        found.where("group is null").select("row"))
+    found = stored(near_duplicates(docs, percent, ["doc_id"]).where("group is not null")
+                   .select("document.doc_id", "row", "group"), "groups")
+    first = found.groupBy("group").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("first"))
+    others = stored(found.join(first, "group").where("row != first").select("row"), "other-copies")
     numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
-    return numbered.join(stay, "row", "left_semi").select("document.*")
+    return numbered.join(narrow(others), "row", "left_anti").select("document.*")

@@ -124,6 +124,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers that every executor can hold (about 50 MB).
+BROADCAST_ROWS = 500_000
+
+
+def narrow(few: DataFrame) -> DataFrame:
+    """Mark a stored table of a few number columns for broadcast if its row count allows it.
+
+    The other side of the join, often with whole texts, then stays where it
+    is.  Larger tables are joined as Spark sees fit.
+    """
+    return F.broadcast(few) if few.count() <= BROADCAST_ROWS else few
+
+
 def bounded_sample(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of ``keys``; all rows if they are fewer."""
     there = rows.count()
