@@ -24,6 +24,8 @@ WIDTH = 16
 UNKNOWN = "und"
 #: Share of the calibration rows that may be rejected.
 REJECTED_SHARE = 0.002
+#: No text whose best language is at least this likely is rejected.
+SURE_ENOUGH = 0.4
 
 
 def subwords(text: str) -> np.ndarray:
@@ -91,7 +93,7 @@ def train_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS, batch:
 
     model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
     best = softmax(logits / model.temperature).max(axis=1)
-    model.reject_below = float(min(0.5, np.quantile(best, REJECTED_SHARE)))
+    model.reject_below = float(min(SURE_ENOUGH, np.quantile(best, REJECTED_SHARE)))
     return model
 
 
