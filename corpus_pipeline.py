@@ -14,7 +14,7 @@ from gridcast.llm.language_id import identify_languages, train_languages
 from gridcast.llm.near_duplicates import drop_near_duplicates
 from gridcast.llm.secret_scan import failing_bins, scan_secrets
 from gridcast.llm.source_mix import write_out_mix
-from gridcast.llm.text import stored
+from gridcast.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

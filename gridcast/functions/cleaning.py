@@ -74,7 +74,7 @@ def parse_marked_int(c) -> Column:
     """Longest-return cell: every 't' or 'T' removed, read as a number,
     truncated toward zero; failure or a missing cell gives 0."""
     text = strip_key(F.translate(_col(c), "tT", ""))
-    return F.coalesce(_number(text).cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(_number(text).try_cast("long"), F.lit(0).cast("long"))
 
 
 def parse_date(c) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import strip_key
+from gridcast.session import stored
 
 
 def name_map(raw_names: DataFrame, teams: DataFrame, league_col: str = "league_code",
@@ -45,14 +46,14 @@ def canonicalize(df: DataFrame, teams: DataFrame, name_cols: list[str],
                  league_col: str = "league_code", keep_matched: bool = False) -> DataFrame:
     """Replace each name column of ``df`` by its canonical name.
 
+    The map of distinct names is built once and stored, so ``df`` is read
+    once for it and once for the result.
+
     With ``keep_matched`` a boolean ``<col>_matched`` column tells whether
     the dictionary knew the name.
     """
-    raws = None
-    for c in name_cols:
-        part = df.select(F.col(league_col).alias("league_code"), F.col(c).alias("raw"))
-        raws = part if raws is None else raws.unionByName(part)
-    mapping = name_map(raws, teams)
+    raws = df.select(F.col(league_col).alias("league_code"), F.explode(F.array(*name_cols)).alias("raw"))
+    mapping = stored(name_map(raws, teams), "team-names")
     out = df
     for c in name_cols:
         m = mapping.select(F.col("league_code").alias(f"_l_{c}"), F.col("raw").alias(f"_r_{c}"),

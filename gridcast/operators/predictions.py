@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.results import latest_final_results
 
-PREDICTION_COLS = ["prediction_id", "run_id", "model", "league_code", "season", "week", "game_id",
-                   "home", "visitor", "split", "predicted_home_win", "home_win_probability",
-                   "class_scores", "scored_at"]
+# Columns that the binary measures of stored predictions need.
+PREDICTION_COLS = ["prediction_id", "model", "league_code", "season", "predicted_home_win",
+                   "home_win_probability"]
 
 
 def latest_per_run(predictions: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_per_run(predictions: DataFrame, cols: list[str] | None = None) -> Dat
 def labelled(predictions: DataFrame, results: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Deduplicated predictions inner-joined on game_id to the game's latest
     final result; ``label`` is 1 when the home side won."""
-    finals = latest_final_results(results).select(
+    finals = latest_final_results(results, ["visitor_pts", "home_pts"]).select(
         "game_id", F.col("actual").alias("label"),
         F.col("home_pts").alias("result_home_pts"), F.col("visitor_pts").alias("result_visitor_pts"))
     return latest_per_run(predictions, cols).join(finals, "game_id")

@@ -43,10 +43,14 @@ def latest_rows(results: DataFrame, cols: list[str]) -> DataFrame:
             .select("game_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
-def latest_final_results(results: DataFrame) -> DataFrame:
-    """Per played game, its latest final or corrected row, with the label."""
-    cols = ["league_code", "season", "week", "game_date", "visitor", "home",
-            "visitor_pts", "home_pts", "status", "updated_at", "update_id", "received_at"]
+FINAL_RESULT_COLS = ["league_code", "season", "week", "game_date", "visitor", "home", "visitor_pts", "home_pts"]
+
+
+def latest_final_results(results: DataFrame, cols: list[str] = FINAL_RESULT_COLS) -> DataFrame:
+    """Per played game, its latest final or corrected row, with the label.
+
+    ``cols`` must include both points, which the label needs.
+    """
     latest = latest_rows(results.where(is_final()), cols)
     return latest.withColumn("actual", home_win_label("home_pts", "visitor_pts"))
 
@@ -71,10 +75,6 @@ def upsert_games(results: DataFrame) -> DataFrame:
         "r.updated_at", "updates")
 
 
-def delay_hours() -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("received_at")) / F.lit(MICROS_PER_HOUR)
-
-
 def late_arrivals(results: DataFrame) -> DataFrame:
     """Per league and status: rows, rows received more than a day after
     their source time, and the largest delay in hours."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import parse_date, parse_week, strip_key
 from gridcast.functions.cleaning import INTEGER_PATTERN
 from gridcast.operators.names import canonicalize
-from gridcast.operators.stats import unique_pages
+from gridcast.operators.stats import spread
 from gridcast.session import materialize
 from gridcast.sources.pages import extract_schedule_rows
 
@@ -24,7 +24,8 @@ def parsed_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFra
     p = pages.where(F.col("html").isNotNull())
     if usable_only:
         p = p.where(F.col("http_status") == 200)
-    return materialize(extract_schedule_rows(unique_pages(p.select("page_id", *keep, "html")), keep=keep))
+    rows = extract_schedule_rows(spread(p.select("page_id", *keep, "html")), keep=keep)
+    return materialize(rows.dropDuplicates(["page_id", "section_no", "row_no"]))
 
 
 def sections(parsed: DataFrame) -> DataFrame:

@@ -28,33 +28,32 @@ GAME_COUNT_MARKER = "Gms"
 PAGE_META = ["league_code", "season", "category", "side", "fetched_at", "http_status"]
 
 
-# Parsing tasks per core: pages are small in bytes but costly to parse, so
-# they are spread by count, not left to size-based partition coalescing.
+# Parsing tasks per core for a table that a few tasks would read.
 PARSE_TASKS_PER_CORE = 3
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """Stored pages with repeated rows (same ``page_id``) counted once,
-    spread evenly over enough partitions to keep every core parsing.
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages over enough tasks to keep every core parsing.
 
-    The dedupe is an aggregation, so copies are combined within each input
-    partition before the shuffle; a page copied many times never lands in
-    one task.  The even spread afterwards moves each distinct page once.
+    A stored table that already fills the cores is parsed where it is read,
+    so its html never moves.  Only a small one, read by fewer tasks than
+    there are cores, is dealt out.
     """
-    n = pages.sparkSession.sparkContext.defaultParallelism * PARSE_TASKS_PER_CORE
-    return pages.dropDuplicates(["page_id"]).repartition(n)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores * PARSE_TASKS_PER_CORE)
 
 
 def parsed_stat_pages(pages: DataFrame) -> DataFrame:
-    """Parse every fetched statistics page (status 200, html present) once.
+    """Parse every fetched statistics page (status 200, html present).
 
     One marker row per page (``row_no`` 0) and one row per body row, with
-    the page's league, season, category, side and fetch time.
+    the page's league, season, category, side and fetch time.  Pages stored
+    more than once count once: their parsed rows are dropped, which are far
+    smaller than the pages.
     """
     keep = ["league_code", "season", "category", "side", "fetched_at"]
-    ok = unique_pages(pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-                      .select("page_id", *keep, "html"))
-    return materialize(extract_stat_rows(ok, keep=keep))
+    ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select("page_id", *keep, "html")
+    return materialize(extract_stat_rows(spread(ok), keep=keep).dropDuplicates(["page_id", "row_no"]))
 
 
 def column_names(paths) -> F.Column:
@@ -120,16 +119,14 @@ def header_names(pages: DataFrame) -> DataFrame:
     """Each distinct (category, header path) of the selected tables with its
     flattened name, and whether that name collides with another column of
     the same page."""
-    parsed = extract_stat_rows(unique_pages(pages.where(F.col("html").isNotNull()).select("page_id", "category", "html")),
+    parsed = extract_stat_rows(spread(pages.where(F.col("html").isNotNull()).select("page_id", "category", "html")),
                                keep=["category"])
-    marks = parsed.where((F.col("row_no") == 0) & F.col("table_found"))
-    cols = marks.select("page_id", "category",
-                        F.posexplode("header_paths").alias("col_no", "path"))
+    tables = parsed.where((F.col("row_no") == 0) & F.col("table_found")).select(
+        "category", "header_paths", column_names("header_paths").alias("names"))
+    cols = tables.select("category", "names", F.explode("header_paths").alias("path"))
     cols = cols.withColumn("name", flatten_header("path"))
-    counts = cols.groupBy("page_id", "name").agg(F.count(F.lit(1)).alias("same"))
-    flagged = cols.join(counts, ["page_id", "name"])
-    return flagged.groupBy("category", "path").agg(
-        F.first("name").alias("name"), F.max(F.col("same") > 1).alias("collides"))
+    cols = cols.withColumn("collides", F.size(F.filter("names", lambda n: n == F.col("name"))) > 1)
+    return cols.groupBy("category", "path").agg(F.first("name").alias("name"), F.max("collides").alias("collides"))
 
 
 def expected_sources(pages: DataFrame) -> DataFrame:
@@ -140,12 +137,13 @@ def expected_sources(pages: DataFrame) -> DataFrame:
     return seasons.select("league_code", "season", F.inline(grid))
 
 
-def ingest_audit(pages: DataFrame) -> DataFrame:
+def ingest_audit(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Outcome of the latest fetch of every expected statistics source.
 
     ``missing`` (never fetched), ``failed`` (status not 200 or no html),
     ``no_table`` (no table with both classes), ``empty`` (no body row),
-    else ``saved``; ``rows`` counts the body rows that were read.
+    else ``saved``; ``rows`` counts the body rows that were read.  Only the
+    latest fetches are parsed, unless ``parsed`` has the parsed pages already.
     """
     meta = pages.select(
         "page_id", "league_code", "season", "category", "side", "fetched_at", "http_status",
@@ -154,7 +152,9 @@ def ingest_audit(pages: DataFrame) -> DataFrame:
         F.max_by(F.struct("page_id", "fetched_at", "http_status", "no_html"),
                  F.struct("fetched_at", "page_id")).alias("p")).select(
         "league_code", "season", "category", "side", "p.*")
-    marks = (parsed_stat_pages(pages).where(F.col("row_no") == 0)
+    if parsed is None:
+        parsed = parsed_stat_pages(pages.join(latest.select("page_id"), "page_id", "left_semi"))
+    marks = (parsed.where(F.col("row_no") == 0)
              .select("page_id", "table_found", "body_rows"))
     audit = (expected_sources(pages)
              .join(latest, ["league_code", "season", "category", "side"], "left")

@@ -24,11 +24,12 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_results")
 
 
-def _labelled(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, split: str | None = None,
+              cols: list[str] | None = None) -> DataFrame:
     preds = _predictions(spark, data_dir)
     if split is not None:
         preds = preds.where(F.col("split") == split)
-    return PR.labelled(preds, _feed(spark, data_dir))
+    return PR.labelled(preds, _feed(spark, data_dir), cols)
 
 
 def accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-entropy of three-class scores against the outcome."""
-    rows = _labelled(spark, data_dir).where(
+    rows = _labelled(spark, data_dir, cols=["model", "class_scores"]).where(
         F.col("class_scores").isNotNull() & (F.size("class_scores") == 3) &
         F.forall("class_scores", lambda x: x.isNotNull()) &
         F.col("result_home_pts").isNotNull() & F.col("result_visitor_pts").isNotNull())
@@ -89,7 +90,7 @@ def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: upcoming predictions matched to final results, correct, accuracy."""
     preds = PR.latest_per_run(_predictions(spark, data_dir).where(F.col("split") == "upcoming"),
                               ["prediction_id", "model", "predicted_home_win", "scored_at"])
-    return M.scoreboard(preds, latest_final_results(_feed(spark, data_dir)))
+    return M.scoreboard(preds, latest_final_results(_feed(spark, data_dir), ["visitor_pts", "home_pts"]))
 
 
 def pair_scoreboard(spark: SparkSession, data_dir: str, first_week: int = 15) -> DataFrame:
@@ -116,7 +117,9 @@ def orphan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("home").alias("g_home"), F.col("visitor").alias("g_visitor"), F.lit(True).alias("known"))
     preds = _predictions(spark, data_dir).select(
         "prediction_id", "model", "game_id", "league_code", "season", "home", "visitor")
-    j = preds.join(games, "game_id", "left")
+    # Rows without a game id need no partner and would all meet in one task.
+    j = preds.where("game_id is not null").join(games, "game_id", "left").unionByName(
+        preds.where("game_id is null"), allowMissingColumns=True)
     problem = (F.when(F.col("game_id").isNull(), "no_game_id")
                .when(F.col("known").isNull(), "unknown_game")
                .when((F.col("home") != F.col("g_home")) | (F.col("visitor") != F.col("g_visitor")), "team_mismatch")

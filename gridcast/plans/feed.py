@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridcast.functions import parse_date, strip_key
 from gridcast.operators import results as res
 from gridcast.operators.names import canonicalize, name_map
+from gridcast.plans.stages import merge_games_table, run_results_load
+from gridcast.session import scratch_path
 from gridcast.sources.tables import read_table
 
 
@@ -20,13 +22,13 @@ def _teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_names(feed: DataFrame) -> DataFrame:
-    return (feed.select("league_code", F.col("home").alias("raw"))
-            .unionByName(feed.select("league_code", F.col("visitor").alias("raw"))))
+    return feed.select("league_code", F.explode(F.array("home", "visitor")).alias("raw"))
 
 
-def upsert_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every game from its feed rows."""
-    return res.upsert_games(_feed(spark, data_dir))
+def upsert_game_results(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the feed into the keyed games table at ``table_path`` (by default
+    a new one) and return the current state of every game."""
+    return merge_games_table(spark, _feed(spark, data_dir), table_path or scratch_path(spark, "games"))
 
 
 def late_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +64,14 @@ def canonicalize_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_map(_raw_names(_feed(spark, data_dir)), _teams(spark, data_dir))
 
 
-def quarantine_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows that fail validation, with the first failed check."""
-    checked = res.validate(_feed(spark, data_dir), _teams(spark, data_dir))
-    return checked.where(F.col("reason").isNotNull()).select("update_id", "game_id", "reason")
+def quarantine_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed rows that fail validation, with the first failed check.
+
+    Writes them to a quarantine table and the passing rows to the loaded
+    results.
+    """
+    paths = run_results_load(spark, data_dir, out_dir or scratch_path(spark, "results-load"))
+    return spark.read.parquet(paths["quarantine"]).select("update_id", "game_id", "reason")
 
 
 def approx_distinct_pairings(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

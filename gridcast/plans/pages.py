@@ -18,7 +18,7 @@ from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
 from gridcast.session import materialize
 from gridcast.sources.pages import extract_schedule_rows, extract_stat_rows
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import read_table, written
 
 GAME_KEY = ["league_code", "season", "section_no", "row_no"]
 
@@ -53,21 +53,20 @@ def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.header_names(pages)
 
 
-def _parsed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "stat_pages").select(
-        "page_id", "league_code", "season", "category", "side", "fetched_at", "http_status", "html")
-    return st.parsed_stat_pages(pages)
+def _parsed_stats(spark: SparkSession, data_dir: str, categories: tuple[str, ...] = st.STAT_CATEGORIES) -> DataFrame:
+    pages = read_table(spark, data_dir, "stat_pages")
+    return st.parsed_stat_pages(pages.where(F.col("category").isin(*categories)))
 
 
 def parse_ratio_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of every distinct made/attempted cell of the scoring pages."""
-    raw = st.ratio_cells(_parsed_stats(spark, data_dir))
+    raw = st.ratio_cells(_parsed_stats(spark, data_dir, ("scoring",)))
     return raw.select("raw", parse_ratio("raw").alias("value"))
 
 
 def parse_marked_ints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of every distinct longest-return cell of the return pages."""
-    raw = st.marked_int_cells(_parsed_stats(spark, data_dir))
+    raw = st.marked_int_cells(_parsed_stats(spark, data_dir, ("kickoff-returns", "punt-returns")))
     return raw.select("raw", parse_marked_int("raw").alias("value"))
 
 
@@ -77,10 +76,12 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("raw", to_number("raw").alias("value"))
 
 
-def ingest_stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean numeric statistics of every usable page."""
+def ingest_stat_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean numeric statistics of every usable page, written as one table
+    part per league, season, category and side."""
     pages = read_table(spark, data_dir, "stat_pages")
-    return st.ingest_stat_pages(pages, _teams(spark, data_dir))
+    return written(st.ingest_stat_pages(pages, _teams(spark, data_dir)), out_dir, "statistics",
+                    ("league_code", "season", "category", "side"))
 
 
 def stat_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,12 @@ def stat_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.ingest_audit(pages)
 
 
-def ingest_schedule_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_schedule_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Games listed on the latest usable schedule page of each league-season."""
+    return written(_games(spark, data_dir), out_dir, "games", ("league_code", "season"))
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "schedule_pages")
     return sch.schedule_games(sch.parsed_schedule_pages(pages), _teams(spark, data_dir))
 
@@ -103,20 +108,23 @@ def last_section_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return sch.repeated_weeks(sch.sections(parsed), sch.game_rows(parsed))
 
 
-def training_scores(spark: SparkSession, data_dir: str, final_week: int = 14) -> DataFrame:
+def training_scores(spark: SparkSession, data_dir: str, final_week: int = 14,
+                    out_dir: str | None = None) -> DataFrame:
     """Played games of the training weeks, with points."""
-    return sch.training_games(ingest_schedule_pages(spark, data_dir), final_week)
+    return written(sch.training_games(_games(spark, data_dir), final_week), out_dir, "training_scores")
 
 
-def upcoming_games(spark: SparkSession, data_dir: str, first_week: int = 15) -> DataFrame:
+def upcoming_games(spark: SparkSession, data_dir: str, first_week: int = 15,
+                   out_dir: str | None = None) -> DataFrame:
     """Games from the first week after training on, to be scored."""
-    return sch.upcoming_games(ingest_schedule_pages(spark, data_dir), first_week)
+    return written(sch.upcoming_games(_games(spark, data_dir), first_week), out_dir, "upcoming_games")
 
 
 def played_upcoming_scores(spark: SparkSession, data_dir: str, as_of: str = "2026-12-22",
-                           first_week: int = 15) -> DataFrame:
+                           first_week: int = 15, out_dir: str | None = None) -> DataFrame:
     """Later-week games played by the day before ``as_of``, with points."""
-    return sch.played_later_games(ingest_schedule_pages(spark, data_dir), as_of, first_week)
+    return written(sch.played_later_games(_games(spark, data_dir), as_of, first_week), out_dir,
+                    "played_upcoming_scores")
 
 
 def _latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,28 +133,33 @@ def _latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.latest_fetch_cells(cells)
 
 
-def build_team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_team_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long team profile per league-season from the latest fetch of every source."""
     prof = st.team_profiles(_latest_cells(spark, data_dir))
-    return prof.select("league_code", "season", "team", "feature", "value")
+    return written(prof.select("league_code", "season", "team", "feature", "value"), out_dir, "profiles",
+                    ("league_code", "season"))
 
 
 def _profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.profile_maps(st.team_profiles(_latest_cells(spark, data_dir)))
 
 
-def build_matchups(spark: SparkSession, data_dir: str, final_week: int = 14) -> DataFrame:
+def build_matchups(spark: SparkSession, data_dir: str, final_week: int = 14,
+                   out_dir: str | None = None) -> DataFrame:
     """Training games with home-minus-visitor feature differences and the label."""
-    games = training_scores(spark, data_dir, final_week)
+    games = sch.training_games(_games(spark, data_dir), final_week)
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
-    return build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=True)
+    return written(build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=True),
+                    out_dir, "training_features")
 
 
-def build_scoring_features(spark: SparkSession, data_dir: str, first_week: int = 15) -> DataFrame:
+def build_scoring_features(spark: SparkSession, data_dir: str, first_week: int = 15,
+                           out_dir: str | None = None) -> DataFrame:
     """Upcoming games with the same feature differences, without a label."""
-    games = upcoming_games(spark, data_dir, first_week)
+    games = sch.upcoming_games(_games(spark, data_dir), first_week)
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
-    return build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=False)
+    return written(build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=False),
+                    out_dir, "scoring_features")
 
 
 def stat_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +173,7 @@ def matchup_tables(spark: SparkSession, data_dir: str, final_week: int = 14,
                    first_week: int = 15) -> tuple[DataFrame, DataFrame]:
     """Training matchups (with label) and upcoming matchups from one parse
     of the pages and one profile table, both computed once."""
-    games = materialize(ingest_schedule_pages(spark, data_dir))
+    games = materialize(_games(spark, data_dir))
     maps = materialize(_profile_maps(spark, data_dir))
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
     train = build_features(sch.training_games(games, final_week), maps, ["league_code", "season"], out, label=True)

@@ -32,12 +32,11 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, final_week: int
         "statistics", "stat_ingest_audit", "games", "short_rows", "training_scores", "upcoming_games",
         "played_upcoming_scores")}
     stat_pages = read_table(spark, data_dir, "stat_pages")
-    cells = st.stat_cells(st.parsed_stat_pages(stat_pages), _teams(spark, data_dir))
+    parsed = st.parsed_stat_pages(stat_pages)
+    cells = st.stat_cells(parsed, _teams(spark, data_dir))
     write_table(cells.drop("col_no", "raw"), paths["statistics"],
                 partition_by=["league_code", "season", "category", "side"])
-    write_table(st.ingest_audit(stat_pages.select("page_id", "league_code", "season", "category", "side",
-                                                  "fetched_at", "http_status", "html")),
-                paths["stat_ingest_audit"])
+    write_table(st.ingest_audit(stat_pages, parsed), paths["stat_ingest_audit"])
     parsed = sch.parsed_schedule_pages(read_table(spark, data_dir, "schedule_pages"))
     games = materialize(sch.schedule_games(parsed, _teams(spark, data_dir)))
     write_table(games, paths["games"], partition_by=["league_code", "season"])

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -49,11 +48,14 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; a fresh local
-    folder is made only when the setting is absent (local runs and tests).
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
+    may leave it out and gets a fresh local folder; executors of a cluster
+    could not read one.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="gridcast-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, path)
     if not spark.sparkContext.getCheckpointDir():
@@ -61,21 +63,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
 
-    Used after expensive Python steps (page parsing) whose output feeds
-    several branches of a plan: the rows are written to the shared
-    checkpoint folder, so later stages, retries and lost executors read
-    them back instead of parsing the pages again.
+    Later stages then depend on files that every executor can read, not on
+    the work of executors that may be lost, and read only the columns and
+    rows they need.
     """
-    checkpoint_dir(df.sparkSession)
-    # The checkpoint writer reads its input a second time; keeping it for
-    # that one read saves recomputing the plan.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, for use by several branches of a plan."""
+    return stored(df, "stage")
 
 
 def size_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.session import scratch_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -51,6 +53,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     """
     if skip_empty and df.isEmpty():
         return False
+    if partition_by:  # rows of a part come together, and large parts are split
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
@@ -58,3 +62,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return True
+
+
+def written(df: DataFrame, out_dir: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a job's table ``name`` to ``out_dir`` (by default a new folder of
+    the shared checkpoint folder) and return the stored rows."""
+    path = os.path.join(out_dir or scratch_path(df.sparkSession, "tables"), name)
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
