@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import annotate, letter_words, stored
+from gridcast.llm.text import annotate, letter_words
+from gridcast.session import stored
 
 #: Words of a benchmark item that must stand consecutively in a document.
 WINDOW = 13

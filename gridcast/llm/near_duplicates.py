@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import components
-from gridcast.llm.text import annotate, hashes, narrow, stored, window_hashes
-from gridcast.session import ship_package
+from gridcast.llm.text import annotate, hashes, narrow, window_hashes
+from gridcast.session import ship_package, stored
 
 SHINGLE = 3
 #: Overlap in percent of the union at which two sets link.

@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import bounded_sample, stored
+from gridcast.llm.text import bounded_sample
+from gridcast.session import stored
 
 # Possessive repeats keep long runs from filling the matcher's stack, and a
 # mail address starts where a run of its letters starts or the last match ended.

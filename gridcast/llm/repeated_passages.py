@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.run_length_index import RunLengthIndex
-from gridcast.llm.text import annotate, stored
-from gridcast.session import ship_package
+from gridcast.llm.text import annotate
+from gridcast.session import ship_package, stored
 
 PASSAGE = 400
 ANCHOR = 64
