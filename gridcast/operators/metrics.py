@@ -155,3 +155,33 @@ def quantiles(df: DataFrame, by: list[str], value: str, qs: tuple[float, ...],
         F.percentile_approx(value, list(qs), accuracy).alias("values"))
     return agg.select(*by, F.posexplode("values").alias("i", "value")).select(
         *by, F.get(F.array(*[F.lit(q) for q in qs]), F.col("i")).alias("q"), "value")
+
+
+def sign_test(one: str, other: str) -> F.Column:
+    """Two-sided exact sign test of two win counts.
+
+    The chance of at most m heads in n tosses is the largest term, that of m
+    heads, times a sum of ratios of the smaller ones; the term is built from
+    logarithms, so large n neither overflow nor vanish early.
+    """
+    n, m = F.col(one) + F.col(other), F.least(one, other)
+    steps = F.when(m > 0, F.sequence(F.lit(1).cast("long"), m)).otherwise(F.array().cast("array<long>"))
+    log_term = F.aggregate(steps, -n * F.ln(F.lit(2.0)), lambda a, i: a + F.ln((n - m + i) / i))
+    ratios = F.aggregate(
+        steps, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
+        lambda a, i: F.struct((a["term"] * (m - i + 1) / (n - m + i)).alias("term"),
+                              (a["total"] + a["term"] * (m - i + 1) / (n - m + i)).alias("total")),
+        lambda a: a["total"])
+    return F.least(F.lit(1.0), 2.0 * F.exp(log_term) * ratios)
+
+
+def compare_pairs(rows: DataFrame) -> DataFrame:
+    """Compare each two models on the games that both have in ``rows``
+    (``model``, ``game_id``, ``right``; one row per model and game)."""
+    a = rows.select("game_id", F.col("model").alias("model_a"), F.col("right").alias("a"))
+    b = rows.select("game_id", F.col("model").alias("model_b"), F.col("right").alias("b"))
+    counts = a.join(b, "game_id").where("model_a < model_b").groupBy("model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.expr("a and b")).alias("both_right"),
+        F.count_if(F.expr("a and not b")).alias("only_a_right"), F.count_if(F.expr("b and not a")).alias("only_b_right"),
+        F.count_if(F.expr("not a and not b")).alias("both_wrong"))
+    return counts.withColumn("p_value", sign_test("only_a_right", "only_b_right"))

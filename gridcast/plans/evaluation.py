@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridcast.functions import argmax, outcome_class, score_to_probability, threshold
 from gridcast.operators import metrics as M
 from gridcast.operators import predictions as PR
+from gridcast.operators.calibration import calibrated, calibration_curve
 from gridcast.operators.names import canonicalize
 from gridcast.operators.results import latest_final_results, latest_rows
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import read_table, written
 
 # Quantiles reported for the home-win probabilities of each model.
 PROBABILITY_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -86,6 +87,30 @@ def best_model_per_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ranked(acc, ["league_code", "season"])
 
 
+def compare_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model beats another on the upcoming games both predicted.
+
+    A model's latest prediction of a game counts.
+    """
+    rows = _labelled(spark, data_dir, "upcoming", ["prediction_id", "model", "predicted_home_win", "scored_at"])
+    right = F.coalesce(F.col("predicted_home_win") == F.col("label"), F.lit(False))
+    latest = rows.groupBy("model", "game_id").agg(
+        F.max_by(right, F.struct("scored_at", "prediction_id")).alias("right"))
+    return M.compare_pairs(latest)
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upcoming home-win probabilities corrected by how often test predictions
+    of their size came true; each model's fitted curve is written."""
+    p = F.col("home_win_probability")
+    fitting = _labelled(spark, data_dir, "test", ["model", "home_win_probability"]).where(p.between(0, 1) & ~F.isnan(p))
+    curve = written(calibration_curve(fitting, "model", "home_win_probability", "label"), out_dir, "calibration_curves")
+    rows = _predictions(spark, data_dir).where(F.col("split") == "upcoming").select(
+        "prediction_id", "model", "home_win_probability")
+    return calibrated(rows, curve, "model", "home_win_probability").select(
+        "prediction_id", "model", "home_win_probability", "calibrated")
+
+
 def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: upcoming predictions matched to final results, correct, accuracy."""
     preds = PR.latest_per_run(_predictions(spark, data_dir).where(F.col("split") == "upcoming"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import parse_date, strip_key
 from gridcast.operators import results as res
 from gridcast.operators.names import canonicalize, name_map
+from gridcast.operators.ratings import team_ratings
 from gridcast.plans.stages import merge_games_table, run_results_load
 from gridcast.session import scratch_path
 from gridcast.sources.tables import read_table
@@ -74,6 +75,13 @@ def quarantine_results(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(paths["quarantine"]).select("update_id", "game_id", "reason")
 
 
+def rate_teams(spark: SparkSession, data_dir: str, final_week: int = 14) -> DataFrame:
+    """Team ratings of every league-season from the point margins of its valid games."""
+    valid = res.validate(_feed(spark, data_dir), _teams(spark, data_dir)).where(F.col("reason").isNull())
+    games = res.latest_final_results(valid, ["league_code", "season", "week", "home", "visitor", "home_pts", "visitor_pts"])
+    return team_ratings(games.where(F.col("week").between(1, final_week)))
+
+
 def approx_distinct_pairings(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordered (home, visitor) pairings per league.
 

@@ -80,17 +80,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored(df, "stage")
 
 
-def size_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+def size_partitions(df: DataFrame, key: str | None = None, rows_per_partition: int = 50_000) -> DataFrame:
     """Repartition ``df`` to about ``rows_per_partition`` rows per partition.
 
     Iterative fitting runs one job per optimizer step; tiny inputs spread
     over many partitions spend that step on task overhead, large inputs
     need many partitions.  The count is one cheap pass over materialized
-    rows.
+    rows.  With ``key`` the rows are dealt and ordered by it, so that fitting
+    gives the same model whatever order they came in.
     """
     n = df.count()
     parts = max(1, -(-n // rows_per_partition))
-    return df.repartition(parts)
+    return df.repartition(parts, key).sortWithinPartitions(key) if key else df.repartition(parts)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -4,24 +4,22 @@ Both jobs keep their progress in a checkpoint folder, so stopping and
 restarting at any point resumes without losing or double-counting rows.
 Each micro-batch writes its output under a folder named by the batch id;
 a retried batch overwrites exactly what it wrote before, so writes are
-idempotent.  Readers combine the batch folders (latest row per game, sum
-of per-model changes).
+idempotent.  Readers combine the batch folders: the latest row per game and
+the latest verdict per prediction.
 """
 
 from __future__ import annotations
 
 import os
-from typing import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from gridcast.functions import home_win_label
 from gridcast.operators.predictions import latest_per_run
 from gridcast.operators.results import FINAL_STATUSES, is_final
-from gridcast.session import ship_package
+from gridcast.session import materialize
 
 FEED_SCHEMA = (
     "update_id long, game_id long, league_code string, season int, week int, game_date string, "
@@ -75,37 +73,12 @@ def read_games_table(spark: SparkSession, table_path: str) -> DataFrame:
     return latest.select("game_id", "g.status", "g.visitor_pts", "g.home_pts", "g.updated_at")
 
 
-OUTCOME_STATE = "updated_at timestamp_ntz, update_id long, actual int"
-OUTCOME_CHANGE = "game_id long, old_actual int, new_actual int"
-
-
-def _outcome_changes(key, frames: Iterator[pd.DataFrame], state):
-    """Per game: keep the latest final result seen; emit (old, new) outcome
-    when a batch changes it."""
-    if state.exists:
-        best_at, best_id, old = state.get
-    else:
-        best_at, best_id, old = None, None, None
-    new = old
-    for frame in frames:
-        for at, uid, home, visitor in zip(frame["updated_at"], frame["update_id"],
-                                          frame["home_pts"], frame["visitor_pts"]):
-            if best_at is None or (at, uid) > (best_at, best_id):
-                best_at, best_id = at, uid
-                new = int(pd.notna(home) and pd.notna(visitor) and home > visitor)
-    if best_at is not None:
-        state.update((best_at, best_id, new))
-    if new != old:
-        yield pd.DataFrame({"game_id": [key[0]], "old_actual": [old], "new_actual": [new]})
-
-
-def outcome_changes(feed: DataFrame) -> DataFrame:
-    """Stream of changes of each game's latest final outcome (old null when new)."""
-    ship_package(feed.sparkSession)
-    finals = feed.where(F.col("status").isin(*FINAL_STATUSES)).select(
-        "game_id", "updated_at", "update_id", "home_pts", "visitor_pts")
-    return finals.groupBy("game_id").applyInPandasWithState(
-        _outcome_changes, OUTCOME_CHANGE, OUTCOME_STATE, "append", GroupStateTimeout.NoTimeout)
+def outcomes(feed: DataFrame) -> DataFrame:
+    """Stream of each changed game's outcome by its latest final row."""
+    finals = feed.where(F.col("status").isin(*FINAL_STATUSES))
+    latest = F.max_by(F.struct("home_pts", "visitor_pts"), F.struct("updated_at", "update_id"))
+    return finals.groupBy("game_id").agg(latest.alias("r")).select(
+        "game_id", home_win_label("r.home_pts", "r.visitor_pts").alias("actual"))
 
 
 def upcoming_predictions(predictions: DataFrame) -> DataFrame:
@@ -117,22 +90,19 @@ def upcoming_predictions(predictions: DataFrame) -> DataFrame:
 def run_model_accuracy(feed: DataFrame, predictions: DataFrame, out_path: str, checkpoint: str) -> None:
     """Run the accuracy stream until the available input is consumed.
 
-    Each batch turns outcome changes into per-model changes of matched and
-    correct counts (a new result adds, a correction retracts the old
-    outcome and adds the new one) and writes them to ``out_path/batch_id=N``.
+    Each batch writes, for every prediction of a game whose outcome is new
+    or corrected, whether it was right, to ``out_path/batch_id=N``; a later
+    batch replaces an earlier verdict.  The predictions are reduced to one
+    row per run and game once, before the stream starts.
     """
-    preds = upcoming_predictions(predictions).select("game_id", "model", "predicted_home_win")
+    preds = materialize(upcoming_predictions(predictions).select("prediction_id", "game_id", "model", "predicted_home_win"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        p = F.col("predicted_home_win")
-        old_has, new_has = F.col("old_actual").isNotNull(), F.col("new_actual").isNotNull()
-        delta = batch.join(preds, "game_id").groupBy("model").agg(
-            F.sum(new_has.cast("long") - old_has.cast("long")).alias("matched"),
-            F.sum(F.coalesce((p == F.col("new_actual")).cast("long"), F.lit(0)) -
-                  F.coalesce((p == F.col("old_actual")).cast("long"), F.lit(0))).alias("correct"))
-        delta.write.mode("overwrite").parquet(_batch_folder(out_path, batch_id))
-
-    query = (outcome_changes(feed).writeStream.outputMode("append").foreachBatch(apply)
+        right = F.coalesce(F.col("predicted_home_win") == F.col("actual"), F.lit(False))
+        (batch.join(preds, "game_id").select("prediction_id", "model", right.alias("right"))
+         .write.mode("overwrite").parquet(_batch_folder(out_path, batch_id)))
+
+    query = (outcomes(feed).writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -141,12 +111,13 @@ def read_model_accuracy(spark: SparkSession, out_path: str, predictions: DataFra
     """Per model of the upcoming predictions: matched, correct and accuracy."""
     models = upcoming_predictions(predictions).select("model").distinct()
     try:
-        sums = spark.read.parquet(out_path).groupBy("model").agg(
-            F.sum("matched").alias("matched"), F.sum("correct").alias("correct"))
+        verdicts = spark.read.parquet(out_path)
     except AnalysisException:
-        sums = spark.createDataFrame([], "model string, matched long, correct long")
+        verdicts = spark.createDataFrame([], "prediction_id long, model string, right boolean, batch_id int")
+    latest = verdicts.groupBy("prediction_id", "model").agg(F.max_by("right", "batch_id").alias("right"))
+    sums = latest.groupBy("model").agg(F.count(F.lit(1)).alias("matched"), F.count_if("right").alias("correct"))
     j = models.join(sums, "model", "left")
-    matched = F.coalesce(F.col("matched"), F.lit(0)).cast("long")
-    correct = F.coalesce(F.col("correct"), F.lit(0)).cast("long")
+    matched = F.coalesce(F.col("matched"), F.lit(0))
+    correct = F.coalesce(F.col("correct"), F.lit(0))
     return j.select("model", matched.alias("matched"), correct.alias("correct"),
                     F.when(matched > 0, correct / matched).alias("accuracy"))

@@ -158,6 +158,10 @@ def test_three_class_model(spark, league, tmp_path):
     assert {r.part for r in spark.read.parquet(str(tmp_path / "reports/multiclass/cross_entropy")).collect()} >= {"train", "test"}
 
 
+def test_backtest_trains_on_earlier_seasons_only(spark, league, tmp_path):
+    assert jobs.season_backtest(spark, league, out_dir=str(tmp_path)).count() == 0  # one season has no earlier one
+
+
 def test_splits_cover_the_played_games(spark, league):
     parts = [r.part for r in modeling.random_split(spark, league).collect()]
     assert (parts.count("test"), len(parts)) == (12, 56)
