@@ -93,10 +93,11 @@ def stat_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_schedule_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Games listed on the latest usable schedule page of each league-season."""
-    return written(_games(spark, data_dir), out_dir, "games", ("league_code", "season"))
+    return written(listed_games(spark, data_dir), out_dir, "games", ("league_code", "season"))
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games listed on the latest usable schedule page, not written."""
     pages = read_table(spark, data_dir, "schedule_pages")
     return sch.schedule_games(sch.parsed_schedule_pages(pages), _teams(spark, data_dir))
 
@@ -111,23 +112,24 @@ def last_section_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_scores(spark: SparkSession, data_dir: str, final_week: int = 14,
                     out_dir: str | None = None) -> DataFrame:
     """Played games of the training weeks, with points."""
-    return written(sch.training_games(_games(spark, data_dir), final_week), out_dir, "training_scores")
+    return written(sch.training_games(listed_games(spark, data_dir), final_week), out_dir, "training_scores")
 
 
 def upcoming_games(spark: SparkSession, data_dir: str, first_week: int = 15,
                    out_dir: str | None = None) -> DataFrame:
     """Games from the first week after training on, to be scored."""
-    return written(sch.upcoming_games(_games(spark, data_dir), first_week), out_dir, "upcoming_games")
+    return written(sch.upcoming_games(listed_games(spark, data_dir), first_week), out_dir, "upcoming_games")
 
 
 def played_upcoming_scores(spark: SparkSession, data_dir: str, as_of: str = "2026-12-22",
                            first_week: int = 15, out_dir: str | None = None) -> DataFrame:
     """Later-week games played by the day before ``as_of``, with points."""
-    return written(sch.played_later_games(_games(spark, data_dir), as_of, first_week), out_dir,
+    return written(sch.played_later_games(listed_games(spark, data_dir), as_of, first_week), out_dir,
                     "played_upcoming_scores")
 
 
-def _latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean cells of the latest fetch of every statistics source."""
     pages = read_table(spark, data_dir, "stat_pages")
     cells = st.stat_cells(st.parsed_stat_pages(pages), _teams(spark, data_dir))
     return st.latest_fetch_cells(cells)
@@ -135,19 +137,19 @@ def _latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_team_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long team profile per league-season from the latest fetch of every source."""
-    prof = st.team_profiles(_latest_cells(spark, data_dir))
+    prof = st.team_profiles(latest_cells(spark, data_dir))
     return written(prof.select("league_code", "season", "team", "feature", "value"), out_dir, "profiles",
                     ("league_code", "season"))
 
 
 def _profile_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.profile_maps(st.team_profiles(_latest_cells(spark, data_dir)))
+    return st.profile_maps(st.team_profiles(latest_cells(spark, data_dir)))
 
 
 def build_matchups(spark: SparkSession, data_dir: str, final_week: int = 14,
                    out_dir: str | None = None) -> DataFrame:
     """Training games with home-minus-visitor feature differences and the label."""
-    games = sch.training_games(_games(spark, data_dir), final_week)
+    games = sch.training_games(listed_games(spark, data_dir), final_week)
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
     return written(build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=True),
                     out_dir, "training_features")
@@ -156,7 +158,7 @@ def build_matchups(spark: SparkSession, data_dir: str, final_week: int = 14,
 def build_scoring_features(spark: SparkSession, data_dir: str, first_week: int = 15,
                            out_dir: str | None = None) -> DataFrame:
     """Upcoming games with the same feature differences, without a label."""
-    games = sch.upcoming_games(_games(spark, data_dir), first_week)
+    games = sch.upcoming_games(listed_games(spark, data_dir), first_week)
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
     return written(build_features(games, _profile_maps(spark, data_dir), ["league_code", "season"], out, label=False),
                     out_dir, "scoring_features")
@@ -173,7 +175,7 @@ def matchup_tables(spark: SparkSession, data_dir: str, final_week: int = 14,
                    first_week: int = 15) -> tuple[DataFrame, DataFrame]:
     """Training matchups (with label) and upcoming matchups from one parse
     of the pages and one profile table, both computed once."""
-    games = materialize(_games(spark, data_dir))
+    games = materialize(listed_games(spark, data_dir))
     maps = materialize(_profile_maps(spark, data_dir))
     out = GAME_KEY + ["week", "date_text", "home", "visitor"]
     train = build_features(sch.training_games(games, final_week), maps, ["league_code", "season"], out, label=True)

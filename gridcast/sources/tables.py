@@ -23,8 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# File names of a family of statistics tables: <season>_<category>_<side>.
-TABLE_NAME_PATTERN = r"(\d{4})_([A-Za-z-]+)_([A-Za-z]+)\.[A-Za-z]+$"
+# Names of a family of statistics tables, files or folders: <season>_<category>_<side>.
+TABLE_NAME_PATTERN = r"(\d{4})_([A-Za-z-]+)_([A-Za-z]+)(?:\.[A-Za-z]+$|/)"
 
 
 def scan_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

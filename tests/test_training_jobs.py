@@ -6,7 +6,7 @@ import os
 import pytest
 from gridcast.operators import stats as st
 from gridcast.operators import training as T
-from gridcast.plans import evaluation, modeling
+from gridcast.plans import evaluation, modeling, wide
 from gridcast.plans import training as jobs
 from pyspark.ml import PipelineModel
 
@@ -162,6 +162,15 @@ def test_backtest_trains_on_earlier_seasons_only(spark, league, tmp_path):
     assert jobs.season_backtest(spark, league, out_dir=str(tmp_path)).count() == 0  # one season has no earlier one
 
 
+def test_wide_matchups_hold_the_same_differences(spark, league, tmp_path):
+    rows = wide.wide_matchups(spark, league, out_dir=str(tmp_path)).collect()
+    assert sorted(r.batch for r in rows) == ["training"] * 56 + ["upcoming"] * 4
+    for r in rows:
+        assert r["Yds_overall_offense"] == strength(r.home) - strength(r.visitor)
+        assert set(r.asDict()) == {*wide.GAME_COLUMNS, "batch", *(f"{m}_{s}" for m, s in (
+            ("Yds", "overall_offense"), ("Att", "overall_offense"), ("First", "downs_defense"), ("Att", "downs_defense")))}
+
+
 def test_splits_cover_the_played_games(spark, league):
     parts = [r.part for r in modeling.random_split(spark, league).collect()]
     assert (parts.count("test"), len(parts)) == (12, 56)
