@@ -25,7 +25,7 @@ def standard_scale(long: DataFrame, part: str = "part", train: str = "train") ->
     stats = long.where(F.col(part) == train).groupBy("feature").agg(
         F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
     sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
-    return (long.join(F.broadcast(stats), "feature", "left")
+    return (long.join(stats, "feature", "left")
             .withColumn("scaled", (F.col("value") - F.col("_mean")) / sd)
             .drop("_mean", "_sd"))
 
@@ -35,7 +35,7 @@ def maxabs_scale_clip(long: DataFrame, part: str = "part", train: str = "train")
     stats = long.where(F.col(part) == train).groupBy("feature").agg(
         F.max(F.abs("value")).alias("_m"))
     m = F.when(F.col("_m") == 0, F.lit(1.0)).otherwise(F.col("_m"))
-    return (long.join(F.broadcast(stats), "feature", "left")
+    return (long.join(stats, "feature", "left")
             .withColumn("scaled", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("value") / m)))
             .drop("_m"))
 
