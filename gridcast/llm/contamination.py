@@ -23,7 +23,7 @@ WINDOW = 13
 #: A document is contaminated when at least one word in this many is hit.
 HIT_SHARE = 20
 #: Document text that shares a suffix array.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 #: Benchmark text that is searched for in one pass over the documents.
 BLOCK_BYTES = 32_000_000
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from gridcast.session import ship_package
 
@@ -65,10 +65,11 @@ def to_batch(columns: dict, schema: StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of batches with about ``size`` bytes in a text column, one row at least."""
+def chunks(batches: Iterable[pa.RecordBatch], text_of: Callable[[pa.RecordBatch], pa.Array],
+           size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of batches with about ``size`` bytes in their texts, one row at least."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(text_of(batch)), 0).to_numpy(zero_copy_only=False)
         number = np.cumsum(lengths.astype(np.int64) + 64) // size
         cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
@@ -87,14 +88,21 @@ def annotate(docs: DataFrame, ddl: str, work: Callable[[list], dict], keep: list
     """
     ship_package(docs.sparkSession)
     kept = docs.columns if keep is None else keep
+    # A text that is among the kept columns is sent to Python only once.
+    inside = text in kept and docs.schema[text].dataType == StringType()
+    others = [F.col(f"`{c}`") for c in extra]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"),
-                       F.col(f"`{text}`").cast("string").alias("text"), *[F.col(f"`{c}`") for c in extra])
+                       *(others if inside else [F.col(f"`{text}`").cast("string"), *others]))
     made = StructType.fromDDL(ddl)
     schema = StructType([rows.schema["document"], *made.fields])
 
+    def text_of(batch: pa.RecordBatch) -> pa.Array:
+        return batch.column(0).field(text) if inside else batch.column(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches, 1, chunk_bytes):
-            out = to_batch(work(*[part.column(i).to_pylist() for i in range(1, part.num_columns)]), made)
+        for part in chunks(batches, text_of, chunk_bytes):
+            given = [text_of(part), *part.columns[1 if inside else 2:]]
+            out = to_batch(work(*[column.to_pylist() for column in given]), made)
             yield pa.RecordBatch.from_arrays([part.column(0), *out.columns], names=schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -107,7 +115,7 @@ def summarize(docs: DataFrame, ddl: str, work: Callable[[Iterator[list]], Iterat
     schema = StructType.fromDDL(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part.column(0).to_pylist() for part in chunks(batches, 0, CHUNK_BYTES)):
+        for columns in work(part.column(0).to_pylist() for part in chunks(batches, lambda batch: batch.column(0), CHUNK_BYTES)):
             yield to_batch(columns, schema)
 
     return docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(run, schema)
