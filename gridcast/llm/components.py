@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridcast.session import stored
 
 
-
 def components(edges: DataFrame) -> DataFrame:
     """Smallest reachable ``id`` of every id that has an edge.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import components
-from gridcast.llm.text import annotate, hashes, narrow, window_hashes
+from gridcast.llm.text import annotate, hashes, narrow, row_number, window_hashes
 from gridcast.session import ship_package, stored
 
 SHINGLE = 3
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     """
     kept = docs.columns if keep is None else keep
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"), "doc_id", "text",
-                           F.monotonically_increasing_id().alias("row"))
+                           row_number(docs).alias("row"))
 
     def describe(texts: list) -> dict:
         sets = [shingles(text) for text in texts]
@@ -204,5 +204,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = found.groupBy("group").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("first"))
     others = stored(found.join(first, "group").where("row != first").select("row"), "other-copies")
-    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered = docs.select(F.struct("*").alias("document"), row_number(docs).alias("row"))
     return numbered.join(narrow(others), "row", "left_anti").select("document.*")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.run_length_index import RunLengthIndex
-from gridcast.llm.text import annotate
+from gridcast.llm.text import annotate, row_number
 from gridcast.session import ship_package, stored
 
 PASSAGE = 400
@@ -126,7 +126,7 @@ def repeated_passages(docs: DataFrame, keep: list[str] | None = None, passage: i
     """
     kept = docs.columns if keep is None else keep
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"), "text",
-                           F.monotonically_increasing_id().alias("row"))
+                           row_number(docs).alias("row"))
     ship_package(docs.sparkSession)
 
     def describe(texts: list) -> dict:

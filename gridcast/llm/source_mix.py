@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.text import row_number
 from gridcast.session import stored
 
-
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
@@ -98,7 +98,7 @@ def write_out_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     Documents of which nothing is taken are left out.  ``docs`` must be a
     stored table, since its rows are matched by their position.
     """
-    place = F.monotonically_increasing_id().alias("row")
+    place = row_number(docs).alias("row")
     taken = (mix_sources(docs.select("doc_id", "text", "source", place), ["row"], weights, most)
              .where("taken > 0").select("document.row", "size", "taken"))
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), place).join(taken, "row")

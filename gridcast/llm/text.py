@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -77,6 +77,23 @@ def chunks(batches: Iterable[pa.RecordBatch], text_of: Callable[[pa.RecordBatch]
                 yield batch.slice(start, end - start)
 
 
+#: Fewest tasks that share the files of a scan.
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
+
+def row_number(docs: DataFrame) -> Column:
+    """Number of each row of a stored table, the same whenever the table is read.
+
+    Numbers follow from how files are dealt to tasks.  Unless told, Spark
+    deals them by the cores at hand, and rows would get other numbers after
+    an executor is lost; so the session keeps the first count.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(SCAN_TASKS, None) is None:
+        spark.conf.set(SCAN_TASKS, str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
 def annotate(docs: DataFrame, ddl: str, work: Callable[[list], dict], keep: list[str] | None = None,
              text: str = "text", extra: tuple[str, ...] = (), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Run ``work`` on lists of texts and return its columns beside each document.
