@@ -20,6 +20,9 @@ from pyspark.sql.types import StringType, StructType
 from gridcast.session import ship_package
 
 CHUNK_BYTES = 1_000_000
+#: Bytes of rows that Spark hands to Python at a time; each running task holds a few such batches.
+BATCH_BYTES = 16_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
@@ -59,6 +62,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def small_batches(docs: DataFrame) -> None:
+    """Bound the session's Arrow batches, unless a smaller number of bytes is set; texts can be very long."""
+    conf = docs.sparkSession.conf
+    now = conf.get(BATCH_SETTING).removesuffix("b")
+    if not now.isdigit() or int(now) > BATCH_BYTES:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def to_batch(columns: dict, schema: StructType) -> pa.RecordBatch:
     arrays = [value if isinstance(value, pa.Array) else pa.array(value, type=ARROW_TYPES[field.dataType.simpleString()])
               for field, value in ((f, columns[f.name]) for f in schema.fields)]
@@ -104,6 +115,7 @@ def annotate(docs: DataFrame, ddl: str, work: Callable[[list], dict], keep: list
     further lists.  No row is moved or dropped.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs)
     kept = docs.columns if keep is None else keep
     # A text that is among the kept columns is sent to Python only once.
     inside = text in kept and docs.schema[text].dataType == StringType()
@@ -129,6 +141,7 @@ def summarize(docs: DataFrame, ddl: str, work: Callable[[Iterator[list]], Iterat
               text: str = "text") -> DataFrame:
     """Partial results of each partition: ``work`` gets all its texts, list by list."""
     ship_package(docs.sparkSession)
+    small_batches(docs)
     schema = StructType.fromDDL(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
