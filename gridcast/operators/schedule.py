@@ -18,6 +18,11 @@ DATE_CELL, VISITOR_CELL, VISITOR_PTS_CELL, HOME_CELL, HOME_PTS_CELL = range(GAME
 
 
 def parsed_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFrame:
+    """Stored rows of ``parse_schedule_pages``, for use by several branches of a plan."""
+    return materialize(parse_schedule_pages(pages, usable_only))
+
+
+def parse_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFrame:
     """Parse schedule pages once; with ``usable_only`` only fetches with
     status 200 are read."""
     keep = ["league_code", "season", "fetched_at"]
@@ -25,7 +30,7 @@ def parsed_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFra
     if usable_only:
         p = p.where(F.col("http_status") == 200)
     rows = extract_schedule_rows(spread(p.select("page_id", *keep, "html")), keep=keep)
-    return materialize(rows.dropDuplicates(["page_id", "section_no", "row_no"]))
+    return rows.dropDuplicates(["page_id", "section_no", "row_no"])
 
 
 def sections(parsed: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ def spread(pages: DataFrame) -> DataFrame:
 
 
 def parsed_stat_pages(pages: DataFrame) -> DataFrame:
+    """Stored rows of ``parse_stat_pages``, for use by several branches of a plan."""
+    return materialize(parse_stat_pages(pages))
+
+
+def parse_stat_pages(pages: DataFrame) -> DataFrame:
     """Parse every fetched statistics page (status 200, html present).
 
     One marker row per page (``row_no`` 0) and one row per body row, with
@@ -53,7 +58,7 @@ def parsed_stat_pages(pages: DataFrame) -> DataFrame:
     """
     keep = ["league_code", "season", "category", "side", "fetched_at"]
     ok = pages.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select("page_id", *keep, "html")
-    return materialize(extract_stat_rows(spread(ok), keep=keep).dropDuplicates(["page_id", "row_no"]))
+    return extract_stat_rows(spread(ok), keep=keep).dropDuplicates(["page_id", "row_no"])
 
 
 def column_names(paths) -> F.Column:
