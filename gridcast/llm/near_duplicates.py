@@ -1,11 +1,16 @@
-"""Documents whose sets of 3-word shingles overlap by 90 % or more.
+"""Documents whose sets of word shingles overlap by a given share or more.
 
 Equal sets are one class and are compared once.  Two different sets that
 link differ in few shingles.  With the shingles dealt by hash into two more
 parts than they can differ in, at least two parts are equal, so the sums of
 the parts' hashes find every candidate pair without comparing documents.
 
-Documents joined by equal parts form a cluster.  Inside it, similar
+For overlaps under 90 % the parts would be so short that one common phrase
+makes them equal.  There, sets meet by their rarest shingles: whatever the
+order of all shingles, the first one that two linked sets share stands among
+the first of both.
+
+Documents joined by equal parts or rare shingles form a cluster.  Inside it, similar
 documents are put into groups, and each group stores the union of its
 shingles.  A document's overlap with that union bounds its overlap with any
 member, so only groups that could hold a partner are opened and compared.
@@ -24,21 +29,26 @@ from gridcast.llm.components import components
 from gridcast.llm.text import annotate, hashes, narrow, row_number, window_hashes
 from gridcast.session import ship_package, stored
 
+#: Words of a shingle, unless the caller asks for another size.
 SHINGLE = 3
 #: Overlap in percent of the union at which two sets link.
 PERCENT = 90
 #: Shingles of a cluster's documents that one block holds, about.
 BLOCK_SHINGLES = 2_000_000
 GROUP = 128
+#: Least overlap in percent for which parts are long enough to tell sets apart.
+PARTS_FROM = 90
+#: Shingles below this hash, a third of all, are ordered by how many sets hold them.
+COUNTED = (1 << 64) // 3 - (1 << 63)
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, words_each: int = SHINGLE) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
     own = hashes(words, len(words))
-    return np.unique(window_hashes(own, min(SHINGLE, len(words))))
+    return np.unique(window_hashes(own, min(words_each, len(words))))
 
 
 def size_levels(most: int) -> list[int]:
@@ -78,6 +88,35 @@ def part_keys(tokens: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def first_shingles(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """The counted shingles of a set, and so many more that it can miss none in a linked set.
+
+    Hashes are moved to signed numbers of the same order.
+    """
+    moved = (tokens ^ np.uint64(1 << 63)).view(np.int64)
+    return moved[:max(int(np.searchsorted(moved, COUNTED)), len(tokens) * (100 - percent) // 100 + 1)]
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``key`` for the first shingles of each set, rare ones first.
+
+    ``sets`` has ``row``, ``set_id``, ``n`` and the ``first_shingles`` as
+    ``keys``.  Linked sets share one of these keys.  A set with more shingles
+    of its own than a link allows can link with nothing and is left out.
+    """
+    room = F.expr(f"cast(n * {100 - percent} div 100 + 1 as int)")
+    counted = F.col("key") < COUNTED
+    own = stored(sets.select("row", F.explode("keys").alias("key")).where(counted)
+                 .groupBy("key").agg(F.count("*").alias("times"), F.min("row").alias("row")).where("times = 1")
+                 .groupBy("row").agg(F.count("*").alias("own")), "own-shingles")
+    left = stored(sets.join(narrow(own), "row", "left").where(F.coalesce("own", F.lit(0)) < room)
+                  .select("set_id", "n", F.explode("keys").alias("key")), "shared-shingles")
+    times = left.groupBy("key").agg(F.count("*").alias("times"))
+    order = F.struct((~counted).alias("late"), F.when(counted, F.col("times")).otherwise(0).alias("times"), "key")
+    ranked = left.join(times, "key").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(order)).alias("keys"))
+    return ranked.select("set_id", F.explode(F.slice("keys", F.lit(1), room)).alias("first")).select("set_id", "first.key")
+
+
 def linked(sets: list[np.ndarray], block: np.ndarray, across: bool, weight: np.ndarray,
            percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Smallest linked row and weighted number of links of each set.
@@ -127,9 +166,13 @@ def linked(sets: list[np.ndarray], block: np.ndarray, across: bool, weight: np.n
     return root, links
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | None = None) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | None = None,
+                    words_each: int = SHINGLE) -> DataFrame:
     """Component of every document under near-duplicate links.
 
+    Two documents link when their sets of shingles, of ``words_each`` words,
+    overlap by ``percent`` of their union.
+
     Returns ``document``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` that links reach, the document's own included), ``n_links``
     (other documents linked directly), ``row`` (the document's position) and
@@ -142,19 +185,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"), "doc_id", "text",
                            row_number(docs).alias("row"))
 
+    by_parts = percent >= PARTS_FROM
+
     def describe(texts: list) -> dict:
-        sets = [shingles(text) for text in texts]
+        sets = [shingles(text, words_each) for text in texts]
         return {"n": [len(s) for s in sets],
                 "set_id": [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets],
-                "keys": [part_keys(s, percent).view(np.int64) for s in sets]}
+                "keys": [part_keys(s, percent).view(np.int64) if by_parts else first_shingles(s, percent) for s in sets]}
 
     rows = stored(annotate(numbered.select("doc_id", "row", "text"), "n long, set_id long, keys array<bigint>", describe,
                            ["doc_id", "row"]).select("document.*", "n", "set_id", "keys"), "shingle-sets")
     classes = stored(rows.where("set_id is not null").groupBy("set_id")
                      .agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                           F.first("n").alias("n")), "shingle-classes")
-    keys = (rows.join(narrow(classes.select("row")), "row", "left_semi")
-            .select("set_id", F.explode("keys").alias("key")))
+    sets = rows.join(narrow(classes.select("row")), "row", "left_semi")
+    keys = (sets.select("set_id", F.explode("keys").alias("key")) if by_parts
+            else stored(rarest_shingles(sets, percent), "rarest-shingles"))
     lowest = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(lowest, "key").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
 
@@ -172,7 +218,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     ship_package(docs.sparkSession)
 
     def compare(group: pa.Table) -> pa.Table:
-        sets = [shingles(text) for text in group["text"].to_pylist()]
+        sets = [shingles(text, words_each) for text in group["text"].to_pylist()]
         block, ids = np.asarray(group["block"]), np.asarray(group["set_id"])
         root, links = linked(sets, block, block.min() != block.max(), np.asarray(group["copies"]), percent)
         return pa.table({"set_id": ids, "root": ids[root], "links": links})
@@ -194,12 +240,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | N
     return numbered.select("document", "row").join(out.drop("doc_id"), "row")
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, words_each: int = SHINGLE) -> DataFrame:
     """Keep one document of each component, that with the smallest ``doc_id``.
 
     Documents without words are in no component and all stay.
     """
-    found = stored(near_duplicates(docs, percent, ["doc_id"]).where("group is not null")
+    found = stored(near_duplicates(docs, percent, ["doc_id"], words_each).where("group is not null")
                    .select("document.doc_id", "row", "group"), "groups")
     first = found.groupBy("group").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("first"))

@@ -76,12 +76,12 @@ def contamination(text, items, size=13):
     return len(words), len(hit), len(met), sha(",".join(sorted(met))), bool(hit) and 20 * len(hit) >= len(words)
 
 
-def near_duplicates(rows, percent=90):
+def near_duplicates(rows, percent=90, size=3):
     """(doc_id, set size, component, links) of each (doc_id, text) row, by comparing all pairs."""
     sets = []
     for _, text in rows:
         words = spaced_words((text or "").translate(LOWER))
-        sets.append({tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     root, links = list(range(len(rows))), [0] * len(rows)
 
     def find(i):
