@@ -27,7 +27,8 @@ ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign belongs to a token only as padding at its end, so that the value in NAME=VALUE is a token by itself.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
 
 KINDS = ("assign", "access", "hex", "random")
 ALPHABETS = (
@@ -74,6 +75,11 @@ def randomness(token: str) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
+def is_value(token: re.Match) -> bool:
+    """Whether a token is no name to which something is assigned without a blank."""
+    return not token.string.startswith("=", token.end())
+
+
 def band_of(size: int) -> int:
     return sum(size >= least for least in BANDS) - 1
 
@@ -94,7 +100,7 @@ def failing_bins(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[int]:
         found: Counter = Counter()
         for texts in lists:
             for text in texts:
-                for token in TOKEN.findall(text or ""):
+                for token in (m[0] for m in TOKEN.finditer(text or "") if is_value(m)):
                     found[band_of(len(token)), bin_of(randomness(token))] += 1
         yield {"band": [k[0] for k in found], "bin": [k[1] for k in found], "n": list(found.values())}
 
@@ -118,12 +124,12 @@ def find_secrets(text: str, passing: list[int]) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    tokens = [(m.start(), m[0]) for m in TOKEN.finditer(text)]
-    for at, token in tokens:
+    tokens = [(m.start(), m[0], is_value(m)) for m in TOKEN.finditer(text)]
+    for at, token, _ in tokens:
         found += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(token)]
     known = list(found)
-    for at, token in tokens:
-        if bin_of(randomness(token)) >= passing[band_of(len(token))] and not any(
+    for at, token, value in tokens:
+        if value and bin_of(randomness(token)) >= passing[band_of(len(token))] and not any(
                 start < at + len(token) and at < end for start, _, end in known):
             found.append((at, 3, at + len(token)))
     return sorted(found)
