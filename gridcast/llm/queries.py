@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.contamination import find_contamination
+from gridcast.llm.filter_audit import audit_filters
+from gridcast.llm.hard_negatives import mine_hard_negatives
 from gridcast.llm.language_id import identify_languages, train_languages
 from gridcast.llm.license_scan import scan_licenses
 from gridcast.llm.near_duplicates import near_duplicates
+from gridcast.llm.odd_sketches import sketched_duplicates
 from gridcast.llm.personal_data import find_personal_data
 from gridcast.llm.quality_classifier import score_quality, train_quality, word_vectors
 from gridcast.llm.quality_rules import apply_quality_rules, train_rules
@@ -87,3 +90,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document."""
     docs = table(spark, data_dir, "documents")
     return scan_secrets(docs, failing_bins(docs), ID).select("document.*", "*").drop("document")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near misses of other labels for every hundredth vector.
+
+    Every seventh row first takes the label after its own, as wrong labels do
+    in practice.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, data_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def sketched_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document under links of 85 % common shingles, and which document stays."""
+    return sketched_duplicates(table(spark, data_dir, "documents"), keep=ID).select("document.*", "*").drop("document")

@@ -1,8 +1,11 @@
 """Slow, plain versions of the document jobs, one text or pair at a time."""
 
 import hashlib
+import math
 import re
+import struct
 from collections import Counter, defaultdict
+from itertools import permutations
 
 LETTER_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,3 +133,54 @@ def secrets(text):
                 found.append((m.start(), kind, m.end()))
                 n[kind] += 1
     return (*n, sha(",".join(f"{('assign', 'access', 'hex')[k]}:{a}:{b}" for a, k, b in sorted(found))))
+
+
+def filter_audit(rows, marks):
+    """Counts of every part, filter order and step, by running each order over each document."""
+    first, labels, facts = {}, defaultdict(lambda: (False, False)), []
+    for doc, text, _ in rows:
+        if doc is not None:
+            first[text or ""] = min(doc, first.get(text or "", doc))
+    for doc, quality, toxic in marks:
+        if doc is not None:
+            labels[doc] = (labels[doc][0] or quality == 1, labels[doc][1] or toxic == 1)
+    for doc, text, part in rows:
+        text = text or ""
+        words = spaced_words(text)
+        failed = {"A": len(words) < 200, "B": 100 * len(set(words)) < 50 * len(words),
+                  "C": 100 * len(re.findall("[A-Z]", text)) > 3 * len(text), "D": bool(re.search("[#$%&*|]", text)),
+                  "E": doc is not None and doc > first[text]}
+        facts.append((part or "", {f for f in failed if failed[f]}, *(labels[doc] if doc is not None else (False, False))))
+    out = []
+    for part in {f[0] for f in facts}:
+        own, steps, shares = [f[1:] for f in facts if f[0] == part], [], Counter()
+        for order in map("".join, permutations("ABCDE")):
+            left = own
+            for at, name in enumerate(order):
+                gone = [f for f in left if name in f[0]]
+                before, left = left, [f for f in left if name not in f[0]]
+                shares[name] += len(gone)
+                steps.append((order, at + 1, len(left), len(gone), sum(name in f[0] for f in own) - sum(name in f[0] for f in before),
+                              sum(f[0] == {name} for f in own), sum(f[1] for f in gone), sum(f[2] for f in gone)))
+        out += [(part, *s, shares[s[0][s[1] - 1]]) for s in steps]
+    return out
+
+
+def hard_negatives(rows, is_anchor):
+    """Negatives of each anchor and positive, by scoring all rows for each anchor."""
+    known = {}
+    for vec, vector, label in rows:
+        if label is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector):
+            whole = [math.floor(256 * struct.unpack("f", struct.pack("f", x))[0]) for x in vector]
+            whole += [0] * (8 - len(whole))
+            known[vec] = min(known.get(vec, (label, whole)), (label, whole))
+    out = []
+    for vec, (label, vector) in known.items():
+        if not is_anchor(vec):
+            continue
+        scored = sorted((-sum(a * b for a, b in zip(vector, other, strict=True)), i, own)
+                        for i, (own, other) in known.items() if i != vec)
+        for score, positive, _ in [s for s in scored if s[2] == label][:5]:
+            fits = [s for s in scored if s[2] != label and 30 * -score <= 100 * -s[0] <= 90 * -score]
+            out += [(vec, positive, at + 1, i, -score, -negative) for at, (negative, i, _) in enumerate(fits[:10])]
+    return out
