@@ -64,6 +64,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return True
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def written(df: DataFrame, out_dir: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a job's table ``name`` to ``out_dir`` (by default a new folder of
     the shared checkpoint folder) and return the stored rows."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
+from gridcast.sources.tables import table_exists
 
 SEASON = ["league_code", "season"]
 GAME_COLUMNS = [*SEASON, "section_no", "row_no", "week", "date_text", "home", "visitor"]
@@ -37,12 +38,6 @@ def read_page_stream(spark: SparkSession, stat_folder: str, schedule_folder: str
     return stats.unionByName(schedules, allowMissingColumns=True)
 
 
-def _has_part(spark: SparkSession, table: str, batch_id: int) -> bool:
-    """Whether a batch has finished its part of a table."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table, f"batch_id={batch_id}", "_SUCCESS"))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_season_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Current rows of one of the stored tables."""
     rows = spark.read.parquet(os.path.join(root, name))
@@ -67,7 +62,7 @@ def run_season_tables(pages: DataFrame, teams: DataFrame, root: str, checkpoint:
         def parse_new(arrived: DataFrame, name: str, parse: Callable[[DataFrame], DataFrame]) -> None:
             """Parse the pages that no earlier batch has parsed."""
             table = os.path.join(root, name)
-            if _has_part(spark, table, batch_id):
+            if table_exists(spark, os.path.join(table, f"batch_id={batch_id}")):
                 return
             if batch_id:
                 known = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select("page_id").distinct()

@@ -134,9 +134,9 @@ def test_restored_epoch_obeys_min_delta(spark, league, tmp_path):
 
 def test_searches_stop_at_the_first_passing_attempt(spark, league):
     for search in (jobs.architecture_search, jobs.projection_search):
-        trials = search(spark, league, target=-1.0, attempts=3, max_iter=2).collect()
+        trials = search(spark, league, target=-1.0, attempts=3, max_epochs=2).collect()
         assert [(r.attempt, r.seed, r.passed) for r in trials] == [(1, 43, True)]
-    trials = jobs.projection_search(spark, league, target=1.0, attempts=2, max_iter=2).collect()
+    trials = jobs.projection_search(spark, league, target=1.0, attempts=2, max_epochs=2).collect()
     assert [r.passed for r in trials] == [False, False]
 
 
@@ -152,10 +152,39 @@ def test_features_precede_each_game(spark, league):
     assert early.count() == 1
 
 
+def test_training_from_stored_features_reads_no_page(spark, league, tmp_path):
+    features, out = str(tmp_path / "features"), str(tmp_path / "out")
+    first = jobs.train_classifier(spark, league, hidden=(8,), out_dir=out, features_dir=features).collect()
+    again = jobs.train_classifier(spark, "no such folder", hidden=(8,), out_dir=out, features_dir=features).collect()
+    assert probabilities(first) == probabilities(again) and len(first) == 4
+    log = spark.read.parquet(os.path.join(out, "training_log"))
+    assert {(r.model, r.seed, r.trained_at) for r in log.collect()}.__len__() == 2
+    assert log.where("train_loss > 0 and val_loss > 0 and train_time > 0 and restored").count() == 2
+
+
+def test_league_models(spark, league, tmp_path):
+    features, out = str(tmp_path / "features"), str(tmp_path / "out")
+    rows = jobs.train_league_models(spark, league, features_dir=features, out_dir=out).collect()
+    assert [(r.league_code, r.training_rows, r.test_rows) for r in rows] == [("L1", 44, 12)]
+    assert rows[0].own_correct == rows[0].shared_correct > rows[0].majority_correct  # one league: both train on the same rows
+    assert PipelineModel.load(os.path.join(out, "models", "league-L1")).stages
+    assert jobs.train_league_models(spark, "no such folder", features_dir=features).collect() == rows
+
+
+def test_incomplete_games_are_dropped_before_the_split(spark):
+    games = spark.range(60).selectExpr("id as game_id", "'L1' as league_code", "cast(2020 + id % 2 as int) as season",
+                                       "map('a', if(id % 3 = 0, null, double(id))) as features")
+    parts = modeling.complete_split(games).groupBy("season", "part").count().collect()
+    assert {(r.season, r.part): r["count"] for r in parts} == {(s, p): n for s in (2020, 2021) for p, n in (("train", 16), ("test", 4))}
+
+
 def test_three_class_model(spark, league, tmp_path):
     rows = jobs.train_multiclass(spark, league, out_dir=str(tmp_path)).collect()
     assert rows and all(len(r.scores) == 3 and r.predicted_class == r.scores.index(max(r.scores)) for r in rows)
     assert {r.part for r in spark.read.parquet(str(tmp_path / "reports/multiclass/cross_entropy")).collect()} >= {"train", "test"}
+    accuracy = {r.part: r for r in spark.read.parquet(str(tmp_path / "reports/multiclass/accuracy")).collect()}
+    assert accuracy["test"].accuracy == sum(r.label == r.predicted_class for r in rows) / len(rows)
+    assert accuracy["test"].accuracy >= accuracy["test"].majority_share - 0.05
 
 
 def test_backtest_trains_on_earlier_seasons_only(spark, league, tmp_path):
