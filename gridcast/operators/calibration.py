@@ -1,21 +1,23 @@
 """Calibration of stored probabilities by monotone least squares.
 
 Neighbouring probabilities are pooled while their observed shares fall.
-Pooling gives the same result when it is done in parts first, so each range
-of probabilities is pooled in its own task and only the few blocks that
-remain meet in one.
+Pooling gives the same result when it is done in parts first.  So the sorted
+probabilities are cut into ranges of about equal row counts, each pooled by a
+task; the blocks that remain are cut into fewer ranges, and so on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.session import ship_package
+from gridcast.session import ship_package, stored
 
-# Ranges of equal width that the probabilities are pooled in first.
-RANGES = 64
+# Blocks, about, that one task pools.
+TASK_BLOCKS = 50_000
 BLOCK = "start double, n double, hits double"
 
 
@@ -39,12 +41,22 @@ def calibration_curve(rows: DataFrame, key: str, probability: str, label: str) -
         out.insert(0, key, group[key].iloc[0])
         return out
 
+    def pool_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = [batch for batch in batches if len(batch)]
+        if blocks:
+            for _, group in pd.concat(blocks).groupby(key, dropna=False):
+                yield pool(group)
+
+    steps = stored(rows.groupBy(key, F.col(probability).alias("start")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(label).cast("double").alias("hits")), "calibration-points")
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, {BLOCK}"
-    points = rows.groupBy(key, F.col(probability).alias("start")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(label).cast("double").alias("hits"))
-    parts = points.groupBy(key, F.floor(F.col("start") * RANGES)).applyInPandas(pool, schema)
-    steps = parts.groupBy(key).applyInPandas(pool, schema)
-    return steps.select(key, "start", (F.col("hits") / F.col("n")).alias("value"))
+    before, left = float("inf"), steps.count()
+    while left > TASK_BLOCKS and left < before / 2:
+        ranges = steps.repartitionByRange(-(-left // TASK_BLOCKS), key, "start")
+        steps = stored(ranges.mapInPandas(pool_range, schema), "calibration-steps")
+        before, left = left, steps.count()
+    # What is left are the steps of each curve, but for those that still fall at the ends of ranges.
+    return steps.groupBy(key).applyInPandas(pool, schema).select(key, "start", (F.col("hits") / F.col("n")).alias("value"))
 
 
 def calibrated(rows: DataFrame, curve: DataFrame, key: str, probability: str) -> DataFrame:

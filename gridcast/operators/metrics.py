@@ -7,10 +7,14 @@ combines before the shuffle.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import argmax, bounded_log
+from gridcast.session import ship_package
 
 
 def accuracy(df: DataFrame, by: list[str], label: str = "label",
@@ -157,27 +161,55 @@ def quantiles(df: DataFrame, by: list[str], value: str, qs: tuple[float, ...],
         *by, F.get(F.array(*[F.lit(q) for q in qs]), F.col("i")).alias("q"), "value")
 
 
-def sign_test(one: str, other: str) -> F.Column:
-    """Two-sided exact sign test of two win counts.
+def _chance_of(m: int, n: int) -> float:
+    """Chance of exactly ``m`` heads in ``n`` tosses, with factorials by Stirling's series where they are large."""
+
+    def rest(k: int) -> float:  # ln k! less its main term
+        if k < 16:
+            return math.lgamma(k + 1) - ((k + 0.5) * math.log(k) - k + 0.5 * math.log(2 * math.pi)) if k else 0.0
+        return (1 / 12 - (1 / 360 - 1 / (1260 * k * k)) / (k * k)) / k
+
+    if m == 0:
+        return math.exp(-n * math.log(2))
+    off = (n - 2 * m) / n
+    far = n / 2 * ((1 - off) * math.log1p(-off) + (1 + off) * math.log1p(off))
+    return math.exp(rest(n) - rest(m) - rest(n - m) - far) * math.sqrt(n / (2 * math.pi * m * (n - m)))
+
+
+def fewer_heads(m: int, n: int) -> float:
+    """Chance of at most ``m`` heads in ``n`` tosses, where ``m`` is at most half of ``n``.
 
-    The chance of at most m heads in n tosses is the largest term, that of m
-    heads, times a sum of ratios of the smaller ones; the term is built from
-    logarithms, so large n neither overflow nor vanish early.
+    This is an incomplete beta function.  Its continued fraction needs about
+    as many steps as the standard deviation of the number of heads.
     """
-    n, m = F.col(one) + F.col(other), F.least(one, other)
-    steps = F.when(m > 0, F.sequence(F.lit(1).cast("long"), m)).otherwise(F.array().cast("array<long>"))
-    log_term = F.aggregate(steps, -n * F.ln(F.lit(2.0)), lambda a, i: a + F.ln((n - m + i) / i))
-    ratios = F.aggregate(
-        steps, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
-        lambda a, i: F.struct((a["term"] * (m - i + 1) / (n - m + i)).alias("term"),
-                              (a["total"] + a["term"] * (m - i + 1) / (n - m + i)).alias("total")),
-        lambda a: a["total"])
-    return F.least(F.lit(1.0), 2.0 * F.exp(log_term) * ratios)
+    a, b = n - m, m + 1  # the chance is I(1/2; a, b)
+    c, d = 1.0, 1 / (1 - (a + b) / (2 * (a + 1)))
+    fraction, step = d, 0
+    while True:
+        step += 1
+        for term in (step * (b - step) / (2 * (a + 2 * step - 1) * (a + 2 * step)),
+                     -(a + step) * (a + b + step) / (2 * (a + 2 * step) * (a + 2 * step + 1))):
+            c, d = 1 + term / c, 1 / (1 + term * d)
+            fraction *= c * d
+        if abs(c * d - 1) < 1e-15:
+            return _chance_of(m, n) * fraction / 2
+
+
+def sign_test(one: str, other: str) -> F.Column:
+    """Two-sided exact sign test of two win counts."""
+
+    @F.pandas_udf("double")
+    def chance(m: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series([min(1.0, 2 * fewer_heads(int(k), int(total))) if total else 1.0 for k, total in zip(m, n, strict=True)],
+                         dtype=float)
+
+    return chance(F.least(one, other), F.col(one) + F.col(other))
 
 
 def compare_pairs(rows: DataFrame) -> DataFrame:
     """Compare each two models on the games that both have in ``rows``
     (``model``, ``game_id``, ``right``; one row per model and game)."""
+    ship_package(rows.sparkSession)
     a = rows.select("game_id", F.col("model").alias("model_a"), F.col("right").alias("a"))
     b = rows.select("game_id", F.col("model").alias("model_b"), F.col("right").alias("b"))
     counts = a.join(b, "game_id").where("model_a < model_b").groupBy("model_a", "model_b").agg(

@@ -3,9 +3,10 @@
 A raw name becomes the dictionary name of its league with the smallest
 priority that occurs in it as a case-sensitive substring; without one it
 is the raw text stripped of outer white space.  Only the distinct raw
-names of each league are matched against the dictionary (an equi-join on
-the league with a substring condition), so the cost depends on the number
-of distinct names, not on the number of rows that carry them.
+names of each league are matched against the dictionary, so the cost depends
+on the number of distinct names, not on the number of rows that carry them.
+A raw name is cut into its substrings of the lengths that the league's names
+have, and these are joined with the dictionary by equality.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ def name_map(raw_names: DataFrame, teams: DataFrame, league_col: str = "league_c
     """
     names = (raw_names.select(F.col(league_col).alias("league_code"), F.col(raw_col).alias("raw"))
              .where(F.col("raw").isNotNull()).distinct())
-    dictionary = teams.select(F.col("league_code").alias("d_league"), F.col("name").alias("d_name"),
-                              F.col("priority").alias("d_priority"))
-    hits = names.join(
-        dictionary,
-        (names.league_code == dictionary.d_league) & (F.instr(names.raw, dictionary.d_name) > 0),
-        "left",
-    )
+    dictionary = teams.where(F.col("name").isNotNull()).select(
+        "league_code", F.col("name").alias("part"), F.col("priority").alias("d_priority"))
+    lengths = dictionary.groupBy("league_code").agg(F.collect_set(F.length("part")).alias("lengths"))
+    parts = F.expr("""array_distinct(flatten(transform(
+        filter(lengths, n -> n <= length(raw)),
+        n -> transform(sequence(1, length(raw) - n + 1), at -> substring(raw, at, n)))))""")
+    cut = names.join(lengths, "league_code").select("league_code", "raw", F.explode(parts).alias("part"))
+    hits = names.join(cut.join(dictionary, ["league_code", "part"]).withColumnRenamed("part", "d_name"),
+                      ["league_code", "raw"], "left")
     best = hits.groupBy("league_code", "raw").agg(
         F.min_by("d_name", F.struct("d_priority", "d_name")).alias("d_name"))
     return best.select(

@@ -21,10 +21,11 @@ from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
 from gridcast.plans.pages import GAME_KEY, _profile_maps, _teams
-from gridcast.session import materialize
+from gridcast.session import materialize, scratch_tables
 from gridcast.sources.tables import read_table, write_table
 
 
+@scratch_tables()
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, final_week: int = 14,
                first_week: int = 15, as_of: str | None = None) -> dict[str, str]:
     """Parse the stored pages once and write every ingest table."""
@@ -50,6 +51,7 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, final_week: int
     return paths
 
 
+@scratch_tables()
 def run_features(spark: SparkSession, data_dir: str, out_dir: str, final_week: int = 14,
                  first_week: int = 15) -> dict[str, str]:
     """Write the long profile table and the training and scoring features."""
@@ -70,6 +72,7 @@ def run_features(spark: SparkSession, data_dir: str, out_dir: str, final_week: i
     return paths
 
 
+@scratch_tables()
 def run_results_load(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Split the feed into quarantined rows (with reason) and rows fit to load."""
     paths = {"quarantine": os.path.join(out_dir, "quarantine"), "loaded": os.path.join(out_dir, "results_loaded")}

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +66,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+_SCRATCH: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Delete the intermediate tables that are stored inside once it ends.
+
+    Results that are still to be computed may read them, so write or collect
+    a job's result inside::
+
+        with scratch_tables():
+            build_matchups(spark, data_dir).write.parquet(target)
+
+    It also decorates functions that write all their results.  Only folders
+    that ``stored`` made inside are deleted, not those of jobs that run beside it.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for spark, table in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -71,6 +101,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     rows they need.
     """
     path = scratch_path(df.sparkSession, name)
+    if (made := _SCRATCH.get()) is not None:
+        made.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

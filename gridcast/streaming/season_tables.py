@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
+from gridcast.session import scratch_tables
 from gridcast.sources.tables import table_exists
 
 SEASON = ["league_code", "season"]
@@ -55,6 +56,7 @@ def run_season_tables(pages: DataFrame, teams: DataFrame, root: str, checkpoint:
     """
     spark = pages.sparkSession
 
+    @scratch_tables()
     def refresh(batch: DataFrame, batch_id: int) -> None:
         def put(rows: DataFrame, name: str) -> None:
             rows.write.mode("overwrite").parquet(os.path.join(root, name, f"batch_id={batch_id}"))

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from gridcast.operators import calibration
 from gridcast.operators import metrics as M
 from gridcast.operators.calibration import calibrated, calibration_curve
 from gridcast.operators.ratings import team_ratings
@@ -15,6 +16,14 @@ def test_sign_test(spark, a, b, p):
     assert found == pytest.approx(exact, rel=1e-9) and (p is None or found == pytest.approx(p))
 
 
+def test_sign_test_with_a_billion_wins():
+    """The normal distribution tells the chance to a few digits."""
+    for below in (0, 50_000, 200_000):
+        n, m = 2 * 10**9, 10**9 - below
+        near = math.erfc((n / 2 - m - 0.5) / math.sqrt(n / 2)) / 2
+        assert M.fewer_heads(m, n) == pytest.approx(near, rel=1e-6)
+
+
 def test_model_pairs_meet_on_common_games(spark):
     rows = [("b", 1, True), ("b", 2, False), ("b", 3, True), ("a", 2, True), ("a", 3, True), ("a", 4, True), ("B", 9, True)]
     found = M.compare_pairs(spark.createDataFrame(rows, "model string, game_id long, right boolean")).collect()
@@ -30,7 +39,9 @@ def test_calibration_never_falls(spark):
     assert [found[m, str(p)] for m, p in asked] == [0.5, 0.0, 0.5, None, None, None, 1.0, None]
 
 
-def test_calibration_in_ranges_equals_one_pass(spark):
+@pytest.mark.parametrize("most", [50_000, 150])
+def test_calibration_in_ranges_equals_one_pass(spark, most, monkeypatch):
+    monkeypatch.setattr(calibration, "TASK_BLOCKS", most)
     rows = [("m", (i * 37 % 1000) / 1000, int((i * 7919) % 1000 < i * 37 % 1000)) for i in range(1500)]
     curve = calibration_curve(spark.createDataFrame(rows, "model string, p double, label int"), "model", "p", "label")
     blocks = []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.results import upsert_games
 from gridcast.plans import stages
+from gridcast.session import checkpoint_dir, scratch_tables, stored
 from gridcast.sources.tables import read_table
 
 
@@ -27,8 +28,18 @@ def test_merge_in_two_parts_equals_batch_and_is_idempotent(spark, sf_dir):
     assert again.groupBy("game_id").count().where("count > 1").count() == 0
 
 
+def test_scratch_tables_go_and_others_stay(spark):
+    kept = stored(spark.range(3), "kept")
+    before = set(os.listdir(checkpoint_dir(spark)))
+    with scratch_tables():
+        assert stored(spark.range(5), "gone").count() == 5
+        assert set(os.listdir(checkpoint_dir(spark))) > before
+    assert set(os.listdir(checkpoint_dir(spark))) == before and kept.count() == 3
+
+
 def test_stage_writers(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="stages-test-")
+    before = set(os.listdir(checkpoint_dir(spark)))
     paths = stages.run_ingest(spark, odd_dir, out, as_of="2026-12-22")
     stats = spark.read.parquet(paths["statistics"])
     assert set(stats.columns) >= {"league_code", "season", "category", "side", "team", "metric", "value"}
@@ -40,3 +51,4 @@ def test_stage_writers(spark, odd_dir):
     q = spark.read.parquet(loaded["quarantine"]).count()
     ok = spark.read.parquet(loaded["loaded"]).count()
     assert q + ok == read_table(spark, odd_dir, "game_results").select("update_id").distinct().count()
+    assert set(os.listdir(checkpoint_dir(spark))) == before  # the jobs leave only their outputs
