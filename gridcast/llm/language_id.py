@@ -2,8 +2,12 @@
 
 A text is the average of the embeddings of its hashed runs of two to four
 bytes.  Embeddings and the linear layer are trained together by stochastic
-gradient descent.  A temperature and a rejection threshold are then set on
+gradient descent.  A temperature and rejection thresholds are then set on
 labelled rows that training did not use.
+
+The softmax always prefers some language, whatever the text.  So a text is
+also judged by how common its subwords are in the language chosen for it,
+and rejected when they are far rarer than in known texts of the language.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 
 from gridcast.llm.features import Adam, gram_buckets, softmax
@@ -22,10 +27,12 @@ SIZES = (2, 3, 4)
 BITS = 15
 WIDTH = 16
 UNKNOWN = "und"
-#: Share of the calibration rows that may be rejected.
-REJECTED_SHARE = 0.002
-#: No text whose best language is at least this likely is rejected.
-SURE_ENOUGH = 0.4
+#: Subwords drawn of each text of the sample.
+DRAWN = 1024
+#: Share of the calibration rows below which a text is suspect.
+SUSPECT_SHARE = 0.01
+#: How many times further than the suspect rows a rejected text is from the middle.
+FURTHER = 2.0
 
 
 def subwords(text: str) -> np.ndarray:
@@ -39,14 +46,36 @@ class LanguageModel:
         self.languages = languages
         self.scores = np.zeros((1 << BITS, len(languages)), np.float32)
         self.bias = np.zeros(len(languages))
-        self.temperature, self.reject_below = 1.0, 0.0
+        self.temperature = 1.0
+        #: Logarithm of each subword's share in each language, and the least mean of a text that is kept.
+        self.common = np.zeros((1 << BITS, len(languages)), np.float32)
+        self.least_common = np.full(len(languages), -np.inf)
 
-    def logits(self, text: str) -> np.ndarray:
-        grams = subwords(text)
+    def judge(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits and mean commonness of a text's subwords by language."""
         if not len(grams):
-            return self.bias
-        counts = np.bincount(grams, minlength=1 << BITS)
-        return counts.astype(np.float32) @ self.scores / len(grams) + self.bias
+            return self.bias, np.zeros(len(self.languages))
+        counts = np.bincount(grams, minlength=1 << BITS).astype(np.float32) / len(grams)
+        return counts @ self.scores + self.bias, counts @ self.common
+
+
+def sample_subwords(docs: DataFrame, training_rows: int) -> list[tuple[str, np.ndarray]]:
+    """Language and drawn subwords of a bounded sample of labelled texts, in an order that follows from the texts.
+
+    Tasks draw from whole texts, so the driver gets a fixed size for each.
+    """
+
+    def draw(texts: list) -> dict:
+        seeds, drawn = [], []
+        for text in texts:
+            seeds.append(xxhash.xxh3_64_intdigest(text.encode()) >> 1)
+            grams = subwords(text) if any(map(str.isalpha, text)) else np.empty(0, np.int32)
+            drawn.append(np.random.default_rng(seeds[-1]).choice(grams, DRAWN) if len(grams) else grams)
+        return {"seed": seeds, "drawn": drawn}
+
+    rows = bounded_sample(docs.where("lang is not null and text is not null").select("text", "lang"), ["text"], training_rows)
+    found = annotate(rows, "seed long, drawn array<int>", draw, ["lang"]).where("size(drawn) > 0").select("document.lang", "seed", "drawn")
+    return [(r.lang, np.array(r.drawn)) for r in sorted(found.collect(), key=lambda r: (r.seed, r.lang))]
 
 
 def train_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS, batch: int = 64, drawn: int = 256,
@@ -56,18 +85,15 @@ def train_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS, batch:
     Each step draws ``drawn`` subwords of every text in the batch, from its
     whole length.  Without labelled texts the model knows no language.
     """
-    rows = docs.where("lang is not null and text is not null").select("text", "lang")
-    rows = bounded_sample(rows, ["text"], training_rows).collect()
-    rows = sorted((r.text, r.lang) for r in rows if any(map(str.isalpha, r.text)))
-    model = LanguageModel(sorted({lang for _, lang in rows}))
+    rows = sample_subwords(docs, training_rows)
+    model = LanguageModel(sorted({lang for lang, _ in rows}))
     if not rows:
         return model
     random = np.random.default_rng(seed)
     random.shuffle(rows)
-    label = np.array([model.languages.index(lang) for _, lang in rows])
+    label = np.array([model.languages.index(lang) for lang, _ in rows])
     apart = max(1, len(rows) // 5)
-    # A fixed number of draws per text bounds the driver's memory.
-    drawn_grams = np.stack([random.choice(subwords(text), 4 * drawn) for text, _ in rows[apart:] or rows])
+    drawn_grams = np.stack([grams for _, grams in rows[apart:] or rows])
     learned = label[apart:] if len(rows) > apart else label
     embedding = random.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
     layer = random.normal(0, 0.1, (WIDTH, len(model.languages))).astype(np.float32)
@@ -76,7 +102,7 @@ def train_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS, batch:
         order = random.permutation(len(learned))
         for at in range(0, len(order), batch):
             chosen = order[at:at + batch]
-            grams = drawn_grams[chosen][:, random.integers(0, 4 * drawn, drawn)]
+            grams = drawn_grams[chosen][:, random.integers(0, DRAWN, drawn)]
             pooled = embedding[grams].mean(axis=1)
             error = softmax(pooled @ layer + model.bias)
             error[np.arange(len(chosen)), learned[chosen]] -= 1
@@ -85,15 +111,22 @@ def train_languages(docs: DataFrame, training_rows: int = TRAINING_ROWS, batch:
             for column in range(WIDTH):
                 embedding[:, column] -= np.bincount(grams.ravel(), np.repeat(change[:, column], drawn), 1 << BITS)
     model.scores = (embedding @ layer).astype(np.float32)
-    logits = np.stack([model.logits(text) for text, _ in rows[:apart]])
+    for number in range(len(model.languages)):
+        counts = np.bincount(drawn_grams[learned == number].ravel(), minlength=1 << BITS) + 0.5
+        model.common[:, number] = np.log(counts / counts.sum())
+    judged = [model.judge(grams) for _, grams in rows[:apart]]
+    logits, common = (np.stack(values) for values in zip(*judged, strict=True))
     label = label[:apart]
 
     def loss(temperature: float) -> float:
         return -np.log(softmax(logits / temperature)[np.arange(apart), label] + 1e-12).mean()
 
     model.temperature = float(min(np.geomspace(0.05, 20, 80), key=loss))
-    best = softmax(logits / model.temperature).max(axis=1)
-    model.reject_below = float(min(SURE_ENOUGH, np.quantile(best, REJECTED_SHARE)))
+    for number in range(len(model.languages)):
+        own = common[label == number, number]
+        if len(own):
+            middle = np.median(own)
+            model.least_common[number] = middle - FURTHER * (middle - np.quantile(own, SUSPECT_SHARE)) - 0.5
     return model
 
 
@@ -101,20 +134,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
     """``lang_pred``, ``score`` and ``rejected`` of every document.
 
     Texts that are null or have no letter are ``und`` with score 0 and are
-    rejected, as are texts whose best language is less sure than the
-    threshold set in training.
+    rejected, as are texts whose subwords are too rare for their language.
     """
 
     def work(texts: list) -> dict:
         out = defaultdict(list)
         for text in texts:
-            best, score = UNKNOWN, 0.0
+            best, score, rejected = UNKNOWN, 0.0, True
             if model.languages and text and any(map(str.isalpha, text)):
-                shares = softmax(model.logits(text)[None] / model.temperature)[0]
-                best, score = model.languages[int(shares.argmax())], float(min(shares.max(), 1.0))
+                logits, common = model.judge(subwords(text))
+                shares = softmax(logits[None] / model.temperature)[0]
+                number = int(shares.argmax())
+                best, score = model.languages[number], float(min(shares.max(), 1.0))
+                rejected = bool(common[number] < model.least_common[number])
             out["lang_pred"].append(best)
             out["score"].append(score)
-            out["rejected"].append(best == UNKNOWN or score < model.reject_below)
+            out["rejected"].append(rejected)
         return out
 
     return annotate(docs, "lang_pred string, score double, rejected boolean", work, keep)

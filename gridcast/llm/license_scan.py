@@ -29,27 +29,39 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: License notices, and the label of a block that contains most of one.
+#: License notices.  A block that contains most of one gives it its label, if it also
+#: holds the phrases after the label, which tell the license from similar ones.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this work is licensed under a creative commons attribution license": "cc-by",
-    "this work is dedicated to the public domain": "public-domain",
+    "licensed under the apache license version 2 0": ("apache-2.0", "apache", "2 0"),
+    "released under the mit license": ("mit", "mit license"),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit",),
+    "released under the bsd license": ("bsd", "bsd"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd",),
+    "gnu general public license version 2": ("gpl-2.0", "license version 2"),
+    "gnu general public license version 3": ("gpl-3.0", "license version 3"),
+    "gnu lesser general public license": ("lgpl", "lesser general"),
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu": ("gpl", "gnu general"),
+    "this source code form is subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "by nc"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "by sa"),
+    "this work is licensed under a creative commons attribution license": ("cc-by", "attribution license"),
+    "this work is licensed under a creative commons attribution noncommercial license": ("cc-by-nc", "noncommercial"),
+    "this work is dedicated to the public domain": ("public-domain", "public domain"),
 }
 
 #: Share of a notice's tokens that a block must contain.
 CONTAINMENT = 0.8
 
 
+def holds(words: list[bytes], phrase: list[bytes]) -> bool:
+    """Whether the phrase's words stand consecutively among ``words``."""
+    return any(words[i:i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class Template:
-    def __init__(self, text: str, label: str, share: float, order: dict[bytes, int], ordered: bool):
+    def __init__(self, text: str, label: str, share: float, order: dict[bytes, int], ordered: bool, *telling: str):
         self.words, self.label, self.ordered = text.encode().split(), label, ordered
+        self.telling = [phrase.encode().split() for phrase in telling]
         self.tokens = sorted(set(self.words), key=lambda w: (order.get(w, 0), w))
         self.needed = math.ceil(share * len(self.tokens))
         self.prefix = self.tokens[:len(self.tokens) - self.needed + 1]
@@ -71,7 +83,7 @@ def token_counts(docs: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, i
 
 
 def scan_licenses(docs: DataFrame, keep: list[str] | None = None, phrases: dict[str, str] = PHRASES,
-                  notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+                  notices: dict[str, tuple[str, ...]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """Mark the license phrases and notices of every document.
 
     Returns ``document`` (see ``annotate``), ``n_words``, ``n_base`` (places
@@ -84,7 +96,7 @@ def scan_licenses(docs: DataFrame, keep: list[str] | None = None, phrases: dict[
     vocabulary = frozenset(w for text in [*phrases, *notices] for w in text.encode().split())
     counts = token_counts(docs, vocabulary)
     templates = [Template(t, label, 1.0, counts, True) for t, label in phrases.items()]
-    templates += [Template(t, label, containment, counts, False) for t, label in notices.items()]
+    templates += [Template(t, label, containment, counts, False, *telling) for t, (label, *telling) in notices.items()]
     openers = defaultdict(list)
     for template in templates:
         for token in template.prefix:
@@ -111,7 +123,7 @@ def scan_licenses(docs: DataFrame, keep: list[str] | None = None, phrases: dict[
             if len(template.tokens) - first < template.needed:
                 continue
             shared = len(template.members.intersection(block))
-            if shared < template.needed:
+            if shared < template.needed or not all(holds(block, phrase) for phrase in template.telling):
                 continue
             if template.ordered:
                 size = len(template.words)

@@ -2,22 +2,22 @@
 
 Patterns propose spans.  Those of a known kind that pass its format check
 are personal data.  Wider patterns propose any group of digits and spelled
-out mail addresses; boosted trees, trained on how candidates of the whole
-table fare in the format checks, judge these by format and context, and a
-threshold calibrated on candidates kept out of training selects from them.
+out mail addresses.  Boosted trees judge these by format and context, and a
+threshold calibrated on cases kept out of training selects from them.  The
+trees learn from made-up cases in which it is known what a number stands for,
+so they judge alike whatever the table holds.
 
 Everything here runs as Spark expressions and Spark's own trees.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.text import bounded_sample
 from gridcast.session import stored
 
 # Possessive repeats keep long runs from filling the matcher's stack, and a
@@ -34,13 +34,31 @@ KINDS = {"email": (EMAIL, "@"), "ip": (IP, r"[0-9]\.[0-9]"), "card": (CARD, "[0-
          "phone": (PHONE, r"\+[0-9]"), "number": (NUMBER, "[0-9]"), "spelled": (SPELLED, r"(?i)[(\[]at[)\]]")}
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-#: Candidates used for training and calibration.
-TRAINING_ROWS = 20_000
-#: Share of true candidates that a chosen threshold must reach among those above it.
+#: Words before a number that tell whether it reaches a person.
+REACHES = ("call", "phone", "tel", "telephone", "fax", "mobile", "cell", "whatsapp", "sms", "dial", "contact", "reach")
+OTHERWISE = ("order", "invoice", "page", "version", "total", "isbn", "part", "item", "room", "since", "about", "and", "of")
+#: Endings of a mail address, besides country codes of two letters.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|app|dev"
+
+#: Ways to write ten digits ``d`` as a phone number, and as something else.
+PHONES = ("concat('0', substr(d, 1, 2), ' ', substr(d, 3, 7))", "concat('0', substr(d, 1, 3), '/', substr(d, 4, 6))",
+          "concat('(', substr(d, 1, 3), ') ', substr(d, 4, 3), '-', substr(d, 7))", "concat('0', substr(d, 1, 9))",
+          "concat(substr(d, 1, 3), '-', substr(d, 4, 3), '-', substr(d, 7))", "concat_ws('.', substr(d, 1, 3), substr(d, 4, 3), substr(d, 7))")
+ABROAD = ("concat('+', substr(d, 1, 2), ' ', substr(d, 3, 2), '/', substr(d, 4))", "concat('+1 ', substr(d, 1, 3), '/', substr(d, 4))")
+NO_PHONES = ("concat('20', substr(d, 1, 2), '-0', substr(d, 3, 1), '-1', substr(d, 4, 1))", "concat('19', substr(d, 1, 2), '-20', substr(d, 3, 2))",
+             "concat('0', substr(d, 1, 1), '/1', substr(d, 2, 1), '/20', substr(d, 3, 2))", "concat(d, d)", "concat(substr(d, 1, 5), '.', substr(d, 6, 4))",
+             "concat_ws(' ', substr(d, 1, 1), substr(d, 2, 1), substr(d, 3, 1), substr(d, 4, 1), substr(d, 5, 1), substr(d, 6, 1), substr(d, 7, 1))")
+#: Ways to write words ``a`` and ``b`` around an (at), as a mail address and as something else.
+MAILS = ("concat(a, ' (at) ', b, ' (dot) com')", "concat(a, ' [at] ', b, '.org')", "concat(a, '(at)', b, '(dot)de')", "concat(a, ' (AT) ', b, '.co.uk')")
+NO_MAILS = ("concat(a, ' (at) ', b, '. Then')", "concat(a, ' (at) ', b, '.5')", "concat(a, ' [at] ', b, '. However')")
+
+#: Made-up cases for training and calibration.
+CASES = 6000
+#: Share of true cases that a chosen threshold must reach among those above it.
 PRECISION = 0.95
 CONTEXT = 24
-FEATURES = ("size", "digits", "blanks", "dots", "dashes", "brackets", "groups", "longest_group", "after_plus",
-            "inside_word", "told")
+FEATURES = ("size", "digits", "blanks", "dots", "dashes", "brackets", "slashes", "groups", "longest_group", "after_plus",
+            "first_zero", "inside_word", "told", "mail_ending")
 
 
 def matches(text: Column, pattern: str, hint: str, kind: int) -> Column:
@@ -99,44 +117,74 @@ def candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
             .select("document", "row", "kind", "start", "end", "valid",
                     F.length(match).alias("size"), count("0-9").alias("digits"), count(r"\x20").alias("blanks"),
                     count(".").alias("dots"), count("-").alias("dashes"), count("()").alias("brackets"),
+                    count("/").alias("slashes"), match.startswith("0").cast("int").alias("first_zero"),
+                    match.rlike(rf"(?i)[.)\]]\x20?({ENDINGS}|[a-z]{{2}})$").cast("int").alias("mail_ending"),
                     F.size(runs).alias("groups"), F.array_max(F.transform(runs, F.length)).alias("longest_group"),
                     F.col("after_plus").cast("int").alias("after_plus"),
                     (F.col("before").rlike("[A-Za-z0-9]$") | F.expr("substring(text, end + 1, 1) rlike '[A-Za-z0-9]'"))
                     .cast("int").alias("inside_word"),
-                    F.col("before").rlike("(?i)(phone|tel|call|fax|mobile|card|account|iban|ssn|passport|address)")
-                    .cast("int").alias("told")))
+                    F.col("before").rlike(rf"(?i)\b({'|'.join(REACHES)})\b").cast("int").alias("told")))
 
 
-def judge(spans: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Add ``chosen`` to candidates: those of wider kinds that the trees accept.
+def cases(spark: SparkSession, count: int = CASES) -> DataFrame:
+    """Made-up texts with a number or spelled out address, and whether it is personal data.
 
-    Trees need candidates that pass and candidates that fail; without both,
-    nothing is chosen.
+    A number is if it is written as a phone number and the words before it
+    say so, or if it starts with a country code.
     """
-    wide = F.col("kind") >= len(BASE_KINDS)
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spans.where("kind is not null"))
-    sample = bounded_sample(rows.where("kind > 0"), ["row", "start", "kind"], training_rows).select(
-        F.col("valid").cast("double").alias("label"), "features",
-        (F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0).alias("apart")).coalesce(4).cache()
-    none = spans.withColumn("chosen", F.lit(False))
-    if sample.where("not apart").agg(F.count_distinct("label")).first()[0] < 2:
-        return none
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=3).fit(sample.where("not apart"))
-    chance = vector_to_array("probability")[1]
-    levels = (model.transform(sample.where("apart")).groupBy(F.floor(chance * 50).alias("level"))
+    ways = [(PHONES, REACHES, 1), (PHONES, OTHERWISE, 0), (NO_PHONES, REACHES + OTHERWISE, 0), (ABROAD, REACHES + OTHERWISE, 1),
+            (MAILS, REACHES + OTHERWISE, 1), (NO_MAILS, REACHES + OTHERWISE, 0)]
+
+    def pick(options: tuple[str, ...] | list[Column], salt: int) -> Column:
+        options = [F.lit(o) if isinstance(o, str) else o for o in options]
+        return F.element_at(F.array(*options), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
+
+    drawn = spark.range(0, count, numPartitions=1).select(
+        "id", F.lpad(F.pmod(F.xxhash64("id"), F.lit(10**10)).cast("string"), 10, "0").alias("d")).select(
+        "*", *[F.translate(F.substring("d", at, size), "0123456789", "aeioulmnrs").alias(name)
+               for name, at, size in (("a", 1, 4), ("b", 5, 6))])
+    made = [F.struct(F.concat(pick(words, 1), pick((" ", ": ", " me at ", " is ", " no. "), 2), pick([F.expr(f) for f in forms], 3),
+                              pick(("", ".", " today", ", please"), 4)).alias("text"), F.lit(label).alias("label"))
+            for forms, words, label in ways]
+    return drawn.select(pick(made, 5).alias("case")).select("case.*")
+
+
+def train_judge(spark: SparkSession, count: int = CASES) -> tuple[GBTClassificationModel, float]:
+    """Boosted trees for candidates of the wider kinds, and the score from which they are personal data."""
+    rows = as_vectors(candidates(cases(spark, count), ["label"]).where(F.col("kind") >= len(BASE_KINDS))).select(
+        F.col("document.label").cast("double").alias("label"), "features", (F.col("row") % 4 == 0).alias("apart")).cache()
+    model = GBTClassifier(maxIter=12, maxDepth=5, seed=3).fit(rows.where("not apart"))
+    levels = (model.transform(rows.where("apart")).groupBy(F.floor(chance() * 50).alias("level"))
               .agg(F.sum("label").alias("true"), F.count("*").alias("all")).orderBy(F.desc("level")).collect())
-    sample.unpersist()
+    rows.unpersist()
     true = all_ = 0
-    threshold = None
+    threshold = 1.0
     for level in levels:
         true, all_ = true + level["true"], all_ + level["all"]
         if true >= PRECISION * all_:
             threshold = level["level"] / 50
-    if threshold is None:
-        return none
-    judged = model.transform(rows.where(wide)).select(
-        *spans.columns, (~F.col("valid") & (chance >= threshold)).alias("chosen"))
-    return judged.unionByName(none.where("kind is null or kind < %d" % len(BASE_KINDS)))
+    return model, threshold
+
+
+def chance() -> Column:
+    return vector_to_array("probability")[1]
+
+
+def as_vectors(spans: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(spans)
+
+
+def judge(spans: DataFrame, model: GBTClassificationModel, threshold: float) -> DataFrame:
+    """Add ``chosen`` to candidates: those of wider kinds that the trees accept and no checked span touches."""
+    wide = F.col("kind") >= len(BASE_KINDS)
+    judged = model.transform(as_vectors(spans.where(wide))).select(*spans.columns, (chance() >= threshold).alias("likely"))
+    both = judged.unionByName(spans.where(~wide | F.isnull("kind")).withColumn("likely", F.lit(False)))
+    checked = F.col("valid") & ~wide
+    along = Window.partitionBy("row").orderBy("start", "kind")
+    before = F.max(F.when(checked, F.col("end"))).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(checked, F.col("start"))).over(along.rowsBetween(1, Window.unboundedFollowing))
+    apart = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.isnull(after) | (after >= F.col("end")))
+    return both.withColumn("chosen", F.col("likely") & apart).drop("likely")
 
 
 def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -146,7 +194,8 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     start.  ``base_sha256`` digests those of the checked kinds; ``spans``
     adds what the trees choose.  Null and empty texts have none.
     """
-    spans = judge(stored(candidates(docs, docs.columns if keep is None else keep), "personal-data"))
+    spans = stored(candidates(docs, docs.columns if keep is None else keep), "personal-data")
+    spans = judge(spans, *train_judge(docs.sparkSession))
     checked = F.col("valid") & (F.col("kind") < len(BASE_KINDS))
 
     def listed(which: Column) -> Column:

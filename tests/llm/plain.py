@@ -34,6 +34,18 @@ def license_phrases(text):
             ",".join(sorted({label for _, label in found})))
 
 
+def license_notices(text, notices):
+    """Labels of all notices of which a block of twice their length holds 80 % and every telling phrase."""
+    words, labels = letter_words(text), set()
+    for notice, (label, *telling) in notices.items():
+        size, tokens = len(notice.split()), set(notice.split())
+        for at in range(0, len(words), size):
+            block = words[at:at + 2 * size]
+            if 10 * len(tokens & set(block)) >= 8 * len(tokens) and all(f" {t} " in f" {' '.join(block)} " for t in telling):
+                labels.add(label)
+    return labels
+
+
 def quality_counts(text):
     words, text = spaced_words(text), text or ""
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import plain
 import pytest
 from gridcast.llm.language_id import identify_languages, train_languages
+from gridcast.llm.personal_data import find_personal_data
 from gridcast.llm.quality_classifier import score_quality, train_quality, word_vectors
 from gridcast.llm.quality_rules import apply_quality_rules, train_rules
 from gridcast.llm.secret_scan import randomness
@@ -39,6 +40,30 @@ def test_languages_of_unseen_texts(labelled, docs):
     assert all(r.rejected for r in odd if r.lang_pred == "und")
 
 
+def test_foreign_and_garbled_texts_are_rejected(spark, labelled):
+    texts, _ = labelled
+    model = train_languages(texts.where("doc_id % 4 > 0"))
+    assert identify_languages(texts, model).where("rejected").count() <= 3
+    rng = random.Random(5)
+    made = ["".join(rng.choices("qwdfghjcvx ", k=200)) for _ in range(50)] + ["".join(rng.choices("абвгдежзик ", k=200)) for _ in range(50)]
+    odd = spark.createDataFrame([(t,) for t in made], "text string")
+    assert identify_languages(odd, model).where("rejected").count() >= 98
+
+
+def test_added_personal_data(spark):
+    """The names and numbers are made up for this test."""
+    personal = ["Write to jo (at) mail (dot) com", "call 030 1234567", "phone +49 30/1234567", "Fax: (030) 765-4321", "ann.lee [at] post.org",
+                "reach me at 0171/5551234", "my mobile is 0151 23456789", "dial 555-010-7788 now"]
+    other = ["order 030 1234567", "since 2024-05-17", "page 1990-2005", "version 10.20.30.4000", "look (at) this. Then go", "pi is 3.14159265",
+             "invoice 8823 1177 23", "call on 2023-04-12", "1 2 3 4 5 6 7 8 9", "total 12345.6789", "met (at) noon. However"]
+    rows = spark.createDataFrame([(text,) for text in [*personal, *other, "+1 (555) 010-9999"]], "text string")
+    found = {r.text: r.spans for r in find_personal_data(rows).select("document.text", "spans").collect()}
+    assert found["call 030 1234567"] == "number:5:16" and found["phone +49 30/1234567"] == "number:7:20"
+    assert found["Write to jo (at) mail (dot) com"] == "spelled:9:31"
+    assert found["+1 (555) 010-9999"] == "phone:0:17"  # no second span for a part of it
+    assert [text for text in personal if not found[text]] == [] and [text for text in other if found[text]] == []
+
+
 def test_without_labels_nothing_is_learnt(docs, no_docs, labelled):
     _, labels = labelled
     assert {r.lang_pred for r in identify_languages(docs, train_languages(no_docs)).collect()} == {"und"}
