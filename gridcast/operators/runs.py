@@ -70,10 +70,11 @@ def stop_points(runs: DataFrame, log: DataFrame) -> DataFrame:
     Epochs are walked in order with the run's ``patience`` and
     ``min_delta``: an epoch improves when ``val_loss + min_delta < best``;
     otherwise a counter grows, and the walk stops when it reaches
-    ``patience``.  The walk is an ``aggregate`` over each run's sorted
+    ``patience``.  Log rows without a validation loss don't count, so an
+    epoch keeps its latest loss.  The walk is an ``aggregate`` over each run's sorted
     epochs, which are bounded by the run's epoch limit.
     """
-    rows = latest_epochs(log).where(F.col("val_loss").isNotNull())
+    rows = latest_epochs(log.where(F.col("val_loss").isNotNull()))
     per_run = rows.groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("epoch", "val_loss"))).alias("epochs"))
     j = per_run.join(runs.select("run_id", "patience", "min_delta"), "run_id")

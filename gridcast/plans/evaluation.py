@@ -66,10 +66,14 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiclass_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean cross-entropy of three-class scores against the outcome."""
-    rows = _labelled(spark, data_dir, cols=["model", "class_scores"]).where(
-        F.col("class_scores").isNotNull() & (F.size("class_scores") == 3) &
-        F.forall("class_scores", lambda x: x.isNotNull()) &
+    """Mean cross-entropy of three-class scores against the outcome.
+
+    Predictions without three scores are left out before repeats are, so a
+    game keeps its latest prediction that has them.
+    """
+    scored = _predictions(spark, data_dir).where(
+        (F.size("class_scores") == 3) & F.forall("class_scores", lambda x: x.isNotNull()))
+    rows = PR.labelled(scored, _feed(spark, data_dir), ["model", "class_scores"]).where(
         F.col("result_home_pts").isNotNull() & F.col("result_visitor_pts").isNotNull())
     rows = rows.withColumn("outcome", outcome_class("result_home_pts", "result_visitor_pts"))
     return M.cross_entropy(rows, ["model", "split"], "outcome", "class_scores")

@@ -1,10 +1,10 @@
 -- Walk each run's epochs: improve when val_loss + min_delta < best, stop after patience non-improvements.
-WITH RECURSIVE e AS (SELECT * FROM epoch_log
+WITH RECURSIVE e AS (SELECT * FROM epoch_log WHERE val_loss IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) = 1),
 o AS (SELECT e.run_id, e.epoch, e.val_loss,
              row_number() OVER (PARTITION BY e.run_id ORDER BY e.epoch) AS i,
              count(*) OVER (PARTITION BY e.run_id) AS n
-      FROM e JOIN model_runs m USING (run_id) WHERE e.val_loss IS NOT NULL),
+      FROM e JOIN model_runs m USING (run_id)),
 w AS (
   SELECT DISTINCT run_id, CAST(0 AS BIGINT) AS i, CAST('inf' AS DOUBLE) AS best, CAST(NULL AS INTEGER) AS best_epoch,
          0 AS wait, CAST(NULL AS INTEGER) AS stop_epoch FROM o

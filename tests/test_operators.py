@@ -53,6 +53,13 @@ def test_early_stop_min_delta_and_relog(spark):
     assert (r["best_epoch"], r["stop_epoch"]) == (2, 4)
 
 
+def test_early_stop_keeps_the_latest_loss(spark):
+    log = _log(spark, [0.70, 0.60, 0.65], relog=[(2, None), (3, 0.50)])  # epoch 2 was logged again without a loss
+    r = R.stop_points(_runs(spark), log).first()
+    assert (r["best_epoch"], r["best_val_loss"], r["epochs_logged"]) == (3, 0.50, 3)
+    assert R.stop_points(_runs(spark), log.where("epoch < 3")).first()["best_val_loss"] == 0.60
+
+
 def test_log_health_and_curves(spark):
     log = _log(spark, [0.7, 0.6, None, 0.5, 0.4, 0.3, 0.2], relog=[(2, 0.55)]).where("epoch != 4")
     h = R.log_health(_runs(spark, max_epochs=5, finished=False), log).first()
