@@ -4,14 +4,14 @@ Documents are read in shards.  Each shard's words are numbered by the
 benchmark's vocabulary; stretches of other words cannot match and are left
 out.  A suffix array over the rest lists every place in the order of the
 words that follow it, so a binary search with each benchmark suffix finds
-all places of its first 13 words at once.
+all places of its first 13 words at once.  Matches that go on word by word on
+both sides are one longer passage.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,11 @@ HIT_SHARE = 20
 #: Document text that shares a suffix array.
 SHARD_BYTES = 3_000_000
 #: Benchmark text that is searched for in one pass over the documents.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 8_000_000
+
+#: The longest passage of a document.
+LONGEST = "struct<words:bigint,start:bigint,item:string>"
+LONGEST_ARROW = pa.struct([("words", pa.int64()), ("start", pa.int64()), ("item", pa.string())])
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -45,19 +49,45 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
 
 
 class Benchmark:
-    """Windows of the items as word numbers, and the items that hold each."""
+    """Distinct windows of the items, and where in the items each one stands.
+
+    Items lie one after the other with a gap between them, so that a place
+    tells the item and the word in it.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]], size: int = WINDOW):
         self.vocabulary: dict[bytes, int] = {}
-        holders = defaultdict(set)
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in letter_words(text)]
-            for at in range(max(1, len(words) - size + 1) if words else 0):
-                holders[tuple(words[at:at + size])].add(item)
-        self.size = size
-        self.items = [sorted(holders[w]) for w in holders]
-        self.length = np.array([len(w) for w in holders], np.int64)
-        self.windows = np.array([w + (0,) * (size - len(w)) for w in holders], np.int64).reshape(-1, size)
+        texts = [np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in (*letter_words(text), b"")), np.int32)
+                 for _, text in items]
+        ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+        self.names, self.ends, self.size = [name for name, _ in items], ends, size
+        gap = self.vocabulary.pop(b"", 0)
+        words = np.concatenate([*texts, np.zeros(size, np.int32)])
+        words[words == gap] = 0
+        last = np.repeat(ends, [len(text) for text in texts]) - 1  # the gap behind each word's item
+        start = np.repeat(ends - [len(text) for text in texts], [len(text) for text in texts])
+        at = np.arange(len(last))
+        places = np.flatnonzero((at < last) & ((last - at >= size) | (at == start)))
+        windows = np.lib.stride_tricks.sliding_window_view(words, size)[places]
+        windows[np.arange(size) >= (last - at)[places][:, None]] = 0  # a short item is one window
+        self.windows, which = np.unique(windows, axis=0, return_inverse=True)
+        self.length = np.count_nonzero(self.windows, axis=1)
+        self.places = places[np.argsort(which.ravel(), kind="stable")]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(which.ravel(), minlength=len(self.windows)))])
+
+    def passages(self, at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and item number of every longest run of matches."""
+        n = np.diff(self.first)[which]
+        if not n.sum():
+            return (np.empty(0, np.int64),) * 3
+        place = self.places[np.repeat(self.first[which] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        start, length = np.repeat(at, n), np.repeat(self.length[which], n)
+        order = np.lexsort([start, place - start])
+        start, place, length = start[order], place[order], length[order]
+        new = np.concatenate([[True], (np.diff(start) != 1) | (np.diff(place) != 1)])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(start)) - 1
+        return start[first], start[last] - start[first] + length[last], np.searchsorted(self.ends, place[first], side="right")
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and window number of each match in a shard; 0 is a word of no item."""
@@ -117,8 +147,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
 
     An item of fewer than ``size`` words, but not none, must occur whole.
     Returns ``document``, ``n_words``, ``n_hit`` (words inside any match),
-    ``n_items``, ``items_sha256``, ``contaminated`` and ``longest_hit``, the
-    longest unbroken stretch of hit words.  Null and empty texts on either
+    ``n_items``, ``items_sha256``, ``contaminated``, ``spans`` (hit words as
+    start:end) and the longest verbatim passage: ``match_words``,
+    ``match_start`` and ``match_item`` (of equals the first in the document,
+    then the smallest item; null without one).  Null and empty texts on either
     side match nothing.  A benchmark larger than ``block_bytes`` is searched
     in several passes, so neither the driver nor a task holds more of it.
     """
@@ -126,40 +158,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
                    block_bytes)
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("document"),
                         "text", F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
+                        F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"),
+                        F.lit(None).cast(LONGEST).alias("longest"))
     for number, part in enumerate(parts):
         index = Benchmark([(r.item_id, r.text) for r in part.collect()], size)
 
-        def work(texts: list, spans: list, items: list, index: Benchmark = index) -> dict:
+        def work(texts: list, spans: list, items: list, longest: list, index: Benchmark = index) -> dict:
             split = [letter_words(text) for text in texts]
             lengths = np.array([len(words) + 1 for words in split])
             number_of = index.vocabulary.get
             shard = np.fromiter((number_of(w, 0) for words in split for w in (*words, b"")), np.int64, lengths.sum())
             at, which = index.search(shard)
             first = np.cumsum(lengths) - lengths
-            owner = np.searchsorted(first, at, side="right") - 1
+            start, length, item = index.passages(at, which)
+            owner = np.searchsorted(first, start, side="right") - 1
             order = np.argsort(owner, kind="stable")
             cuts = np.flatnonzero(np.diff(owner[order], prepend=-1))
-            for matches in np.split(order, cuts[1:]) if len(order) else []:
-                doc = owner[matches[0]]
-                start = at[matches] - first[doc]
-                rows = np.stack([start, start + index.length[which[matches]]], axis=1)
+            for mine in np.split(order, cuts[1:]) if len(order) else []:
+                doc = owner[mine[0]]
+                begin = start[mine] - first[doc]
+                rows = np.stack([begin, begin + length[mine]], axis=1)
                 spans[doc] = merge(np.concatenate([rows, np.array(spans[doc], np.int64).reshape(-1, 2)]))
-                items[doc] = sorted({*items[doc], *(i for w in np.unique(which[matches]) for i in index.items[w])})
-            return {"n_words": lengths - 1, "spans": spans, "items": items}
+                items[doc] = sorted({*items[doc], *(index.names[i] for i in np.unique(item[mine]))})
+                most = length[mine].max()
+                best = [(-int(most), int(begin[i]), index.names[item[mine[i]]]) for i in np.flatnonzero(length[mine] == most)]
+                if longest[doc]:
+                    best.append((-longest[doc]["words"], longest[doc]["start"], longest[doc]["item"]))
+                words, at_, name = min(best)
+                longest[doc] = {"words": -words, "start": at_, "item": name}
+            return {"n_words": lengths - 1, "spans": spans, "items": items, "longest": pa.array(longest, LONGEST_ARROW)}
 
         last = number == len(parts) - 1
         found = found.withColumn("packed", F.struct("document", *[] if last else ["text"]))
-        found = annotate(found, "n_words long, spans array<long>, items array<string>", work, ["packed"],
-                         extra=("spans", "items"), chunk_bytes=SHARD_BYTES).select("document.packed.*", "n_words", "spans", "items")
+        found = annotate(found, f"n_words long, spans array<long>, items array<string>, longest {LONGEST}", work, ["packed"],
+                         extra=("spans", "items", "longest"), chunk_bytes=SHARD_BYTES).select(
+            "document.packed.*", "n_words", "spans", "items", "longest")
         if not last:
             found = stored(found, "contamination-block")
-    lengths = F.transform(F.sequence(F.lit(1), (F.size("spans") / 2).cast("int")), lambda i: F.element_at("spans", 2 * i)
-                          - F.element_at("spans", 2 * i - 1))
-    lengths = F.when(F.size("spans") > 0, lengths).otherwise(F.array().cast("array<long>"))
-    return (found.withColumn("hits", lengths)
-            .withColumn("n_hit", F.aggregate("hits", F.lit(0).cast("long"), lambda a, b: a + b))
+    pairs = F.expr("""transform(filter(sequence(0, size(spans)), i -> i % 2 = 0 and i < size(spans)),
+                                i -> struct(spans[i] as start, spans[i + 1] as end))""")
+    return (found.withColumn("pairs", pairs)
+            .withColumn("n_hit", F.aggregate("pairs", F.lit(0).cast("long"), lambda sum_, p: sum_ + p["end"] - p["start"]))
             .select("document", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"),
                     ((F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
-                    F.coalesce(F.array_max("hits"), F.lit(0)).alias("longest_hit")))
+                    F.array_join(F.transform("pairs", lambda p: F.concat_ws(":", p["start"], p["end"])), ",").alias("spans"),
+                    F.col("longest.words").alias("match_words"), F.col("longest.start").alias("match_start"),
+                    F.col("longest.item").alias("match_item")))

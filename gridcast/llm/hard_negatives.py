@@ -1,9 +1,10 @@
 """Hard negatives: rows of another label that score nearly as high as a positive.
 
 Vectors are dealt to blocks by a hash of their id, and each block is searched
-through a cover tree.  Anchors travel in chunks; a task searches one block
-for one chunk and returns the best few rows of each search, from which the
-best of all blocks are chosen.
+through a cover tree.  Blocks stay where they are and anchors travel to them
+in chunks; a task builds the tree of a block once, searches it for all chunks
+and returns the best few rows of each search, from which the best of all
+blocks are chosen.
 """
 
 from __future__ import annotations
@@ -59,16 +60,20 @@ def search(blocks: DataFrame, asked: DataFrame, width: int, most: int, same_labe
         chunks = 1
     packed = (asked.groupBy(F.pmod(F.xxhash64("anchor_id"), F.lit(chunks)).alias("chunk"))
               .agg(F.collect_list(F.struct("anchor_id", "label", "vector", "windows")).alias("asked")))
-    pairs = (blocks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>")))
-             .join(packed, "chunk").select("ids", "labels", "vectors", "asked"))
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    pairs = (packed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))).drop("chunk")
+             .join(blocks, "block").select("block", "ids", "labels", "vectors", "asked"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = tree = None
         for batch in batches:
             for at in range(batch.num_rows):
-                ids, labels, vectors, anchors = (batch.column(c)[at].values for c in range(4))
-                yield look(np.asarray(ids), np.asarray(labels), matrix(vectors, width), anchors)
+                ids, labels, vectors, anchors = (batch.column(c)[at].values for c in range(1, 5))
+                if now != batch.column(0)[at].as_py():
+                    now, tree = batch.column(0)[at].as_py(), CoverTree(matrix(vectors, width))
+                yield look(np.asarray(ids), np.asarray(labels), tree, anchors)
 
-    def look(ids, labels, vectors, anchors) -> pa.RecordBatch:
+    def look(ids, labels, tree, anchors) -> pa.RecordBatch:
         own_id, own_label = np.asarray(anchors.field("anchor_id")), np.asarray(anchors.field("label"))
         windows = anchors.field("windows")
         owner = np.repeat(np.arange(len(own_id)), np.asarray(windows.value_lengths(), np.int64))
@@ -79,7 +84,7 @@ def search(blocks: DataFrame, asked: DataFrame, width: int, most: int, same_labe
             label = own_label[owner[some]][:, None] == labels[places]
             return (label == same_label) & (own_id[owner[some]][:, None] != ids[places])
 
-        keys = CoverTree(vectors).search(matrix(anchors.field("vector"), width), owner, low, high, most, allowed)
+        keys = tree.search(matrix(anchors.field("vector"), width), owner, low, high, most, allowed)
         window, product, place = found(keys)
         return pa.RecordBatch.from_arrays(
             [pa.array(own_id[owner[window]]), pa.array(positive[window]), pa.array(score[window]), pa.array(ids[place]),
@@ -112,18 +117,18 @@ def mine_hard_negatives(rows: DataFrame, anchor: Column, positives: int = 5, neg
     count, width = max(1, -(-size.n // BLOCK_ROWS)), max(1, size.width or 1)
     ship_package(rows.sparkSession)
 
-    def pack(group: pa.Table) -> pa.Table:
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
         ids, labels = np.asarray(group["vec_id"]), np.asarray(group["label"])
         vectors, anchors = matrix(group["vector"], width), np.asarray(group["anchor"])
         order = np.lexsort([*vectors.T[::-1], labels, ids]) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
         order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
         offsets = pa.array(np.arange(len(order) + 1, dtype=np.int32) * width)
         lists = pa.ListArray.from_arrays(offsets, pa.array(vectors[order].ravel()))
-        return pa.table({name: pa.ListArray.from_arrays([0, len(order)], values) for name, values in (
-            ("ids", pa.array(ids[order])), ("labels", pa.array(labels[order])), ("anchors", pa.array(anchors[order])), ("vectors", lists))})
+        return pa.table({"block": pa.array([key[0].as_py()]), **{name: pa.ListArray.from_arrays([0, len(order)], values) for name, values in (
+            ("ids", pa.array(ids[order])), ("labels", pa.array(labels[order])), ("anchors", pa.array(anchors[order])), ("vectors", lists))}})
 
     blocks = stored(rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block")).applyInArrow(
-        pack, "ids array<bigint>, labels array<bigint>, anchors array<boolean>, vectors array<array<double>>"), "vector-blocks")
+        pack, "block long, ids array<bigint>, labels array<bigint>, anchors array<boolean>, vectors array<array<double>>"), "vector-blocks")
     anchors = stored(blocks.select(F.inline(F.filter(F.arrays_zip("ids", "labels", "anchors", "vectors"), lambda a: a["anchors"])))
                      .select(F.col("ids").alias("anchor_id"), F.col("labels").alias("label"), F.col("vectors").alias("vector")),
                      "anchors")

@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, keep: list[str] | None = None, weights: tuple[i
 def write_out_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """The mixed documents themselves: a row for each pass over a document.
 
-    Adds ``mix_pass`` (from 1) to the columns of ``docs``.  The document at
+    Adds ``mix_pass`` (from 1) to the columns of ``docs``, or replaces it.  The document at
     which a source's budget ends is cut after its last word taken.
     Documents of which nothing is taken are left out.  ``docs`` must be a
     stored table, since its rows are matched by their position.
@@ -107,4 +107,5 @@ def write_out_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     word_ends = F.split("document.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(word_ends, F.lit(1), F.col("words")), "")
                   ).otherwise(F.col("document.text"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns], "mix_pass")
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns if c != "mix_pass"],
+                       "mix_pass")

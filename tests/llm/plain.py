@@ -91,6 +91,24 @@ def contamination(text, items, size=13):
     return len(words), len(hit), len(met), sha(",".join(sorted(met))), bool(hit) and 20 * len(hit) >= len(words)
 
 
+def longest_passage(text, items, size=13):
+    """Words, start and item of the longest run of words that an item has too: 13, or a whole shorter item."""
+    words, best = letter_words(text), (0, None, None)
+    for item, item_text in items:
+        asked = letter_words(item_text)
+        least = min(size, len(asked))
+        before = [0] * (len(asked) + 1)
+        for i, word in enumerate(words):
+            now = [0] * (len(asked) + 1)
+            for j, other in enumerate(asked):
+                if word == other:
+                    n = now[j + 1] = before[j] + 1
+                    if n >= least:
+                        best = min(best, (-n, i - n + 1, str(item)), key=lambda b: (b[0], b[1] or 0, b[2] or ""))
+            before = now
+    return (-best[0] or None, *best[1:])
+
+
 def near_duplicates(rows, percent=90, size=3):
     """(doc_id, set size, component, links) of each (doc_id, text) row, by comparing all pairs."""
     sets = []

@@ -3,6 +3,7 @@ import random
 import corpus_pipeline
 import plain
 from conftest import prose
+from gridcast.llm import source_mix
 
 
 def test_stages_keep_clean_documents(spark, docs, tmp_path):
@@ -20,6 +21,8 @@ def test_stages_keep_clean_documents(spark, docs, tmp_path):
     assert all(not links for *_, links in plain.near_duplicates([(r.doc_id, r.text) for r in now.collect()]))
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert 0 < mix.select("text").distinct().count() <= now.count() + 5
+    again = source_mix.write_out_mix(mix)
+    assert again.columns == mix.columns and again.count() > 0
 
 
 def test_copy_with_text_appended_is_dropped(spark, tmp_path):
