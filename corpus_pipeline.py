@@ -14,11 +14,11 @@ from gridcast.llm.language_id import identify_languages, train_languages
 from gridcast.llm.near_duplicates import drop_near_duplicates
 from gridcast.llm.secret_scan import failing_bins, scan_secrets
 from gridcast.llm.source_mix import write_out_mix
-from gridcast.session import stored
+from gridcast.session import scratch_path, scratch_tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents in no known language; those without text or letters are among them."""
     return identify_languages(docs, train_languages(docs)).where("not rejected").select("document.*")
 
 
@@ -28,7 +28,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain benchmark passages."""
+    """Drop documents of which benchmark passages make up a twentieth or more; those without words stay."""
     found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.where("not contaminated").select("document.*")
 
@@ -43,7 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix the sources to their target weights."""
+    """Mix the sources to their target weights; documents without words have no part in the mix."""
     return write_out_mix(docs)
 
 
@@ -57,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder.
+
+    Each stage's result is stored; what it stored on the way is deleted.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-").lower())
+        path = scratch_path(spark, name.replace(" ", "-").lower())
+        with scratch_tables():
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
