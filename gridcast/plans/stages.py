@@ -20,7 +20,7 @@ from gridcast.operators import results as res
 from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
 from gridcast.operators.matchups import build_features
-from gridcast.plans.pages import GAME_KEY, _profile_maps, _teams
+from gridcast.plans.pages import GAME_KEY, _teams
 from gridcast.session import materialize, scratch_tables
 from gridcast.sources.tables import read_table, write_table
 
