@@ -11,6 +11,8 @@ have, and these are joined with the dictionary by equality.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,37 @@ def name_map(raw_names: DataFrame, teams: DataFrame, league_col: str = "league_c
     )
 
 
+def team_map(raw_names: DataFrame, teams: DataFrame) -> DataFrame:
+    """Team that each distinct (league, raw name) means as a whole.
+
+    Without outer white space it is looked up as a name, then as a name
+    ignoring case, then as a short code; the smallest priority wins.
+    Returns ``league_code, raw, canonical, matched``; ``canonical`` is null for
+    unknown teams.
+    """
+    names = raw_names.select("league_code", "raw").where(F.col("raw").isNotNull()).distinct()
+    text = strip_key("raw")
+    tried = names.select("league_code", "raw", F.posexplode(F.array(text, F.lower(text), text)).alias("rule", "key"))
+    known = teams.select("league_code", "name", "priority",
+                         F.posexplode(F.array("name", F.lower("name"), "short_code")).alias("rule", "key"))
+    best = tried.join(known, ["league_code", "rule", "key"]).groupBy("league_code", "raw").agg(
+        F.min_by("name", F.struct("rule", "priority", "name")).alias("canonical"))
+    return names.join(best, ["league_code", "raw"], "left").withColumn("matched", F.col("canonical").isNotNull())
+
+
+def combined_name_map(raw_names: DataFrame, teams: DataFrame) -> DataFrame:
+    """``name_map``, with names that it does not know looked up by ``team_map``."""
+    whole = team_map(raw_names, teams).select("league_code", "raw", F.col("canonical").alias("team"))
+    return name_map(raw_names, teams).join(whole, ["league_code", "raw"]).select(
+        "league_code", "raw",
+        F.when(F.col("matched"), F.col("canonical")).otherwise(F.coalesce("team", "canonical")).alias("canonical"),
+        (F.col("matched") | F.col("team").isNotNull()).alias("matched"))
+
+
 def canonicalize(df: DataFrame, teams: DataFrame, name_cols: list[str],
-                 league_col: str = "league_code", keep_matched: bool = False) -> DataFrame:
-    """Replace each name column of ``df`` by its canonical name.
+                 league_col: str = "league_code", keep_matched: bool = False,
+                 rule: Callable[[DataFrame, DataFrame], DataFrame] = name_map) -> DataFrame:
+    """Replace each name column of ``df`` by its canonical name under ``rule``.
 
     The map of distinct names is built once and stored, so ``df`` is read
     once for it and once for the result.
@@ -56,7 +86,7 @@ def canonicalize(df: DataFrame, teams: DataFrame, name_cols: list[str],
     the dictionary knew the name.
     """
     raws = df.select(F.col(league_col).alias("league_code"), F.explode(F.array(*name_cols)).alias("raw"))
-    mapping = stored(name_map(raws, teams), "team-names")
+    mapping = stored(rule(raws, teams), "team-names")
     out = df
     for c in name_cols:
         m = mapping.select(F.col("league_code").alias(f"_l_{c}"), F.col("raw").alias(f"_r_{c}"),

@@ -1,4 +1,4 @@
-"""Jobs over the results feed."""
+"""Jobs over the results feed and the workbooks of scores."""
 
 from __future__ import annotations
 
@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import parse_date, strip_key
 from gridcast.operators import results as res
-from gridcast.operators.names import canonicalize, name_map
+from gridcast.operators import standings
+from gridcast.operators.names import canonicalize, combined_name_map, name_map, team_map
 from gridcast.operators.ratings import team_ratings
+from gridcast.operators.reconcile import reconcile_games
+from gridcast.plans.pages import listed_games
 from gridcast.plans.stages import merge_games_table, run_results_load
-from gridcast.session import scratch_path
-from gridcast.sources.tables import read_table
+from gridcast.session import materialize, scratch_path
+from gridcast.sources.tables import read_table, written
+from gridcast.sources.workbooks import parse_workbooks
+
+# Columns of a scores workbook.
+SCORES = "Week int, Date string, Visitor string, Visitor_pts int, Home string, Home_pts int"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +39,17 @@ def upsert_game_results(spark: SparkSession, data_dir: str, table_path: str | No
     return merge_games_table(spark, _feed(spark, data_dir), table_path or scratch_path(spark, "games"))
 
 
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games of the stored scores workbooks, the latest version of each file.
+
+    A workbook that can't be read gives one row that names the problem.
+    """
+    files = read_table(spark, data_dir, "workbooks")
+    latest = files.groupBy("path").agg(F.max_by("workbook_id", F.struct("modified_at", "workbook_id")).alias("workbook_id"))
+    games = parse_workbooks(files.join(latest, ["path", "workbook_id"], "left_semi"), SCORES)
+    return games.dropDuplicates(["path", "row_no"])  # Files stored more than once count once.
+
+
 def late_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows received more than a day after their source time."""
     return res.late_arrivals(_feed(spark, data_dir))
@@ -92,3 +110,31 @@ def approx_distinct_pairings(spark: SparkSession, data_dir: str, rsd: float = 0.
     named = canonicalize(feed, _teams(spark, data_dir), ["home", "visitor"])
     return named.groupBy("league_code").agg(
         F.approx_count_distinct(F.xxhash64("home", "visitor"), rsd).alias("pairings"))
+
+
+def reconcile_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Games of the schedule pages matched with those of the feed, league-seasons
+    without a usable schedule page left out.
+
+    Writes the games on which the two disagree.
+    """
+    teams = read_table(spark, data_dir, "teams")
+    listed = materialize(listed_games(spark, data_dir).where(F.col("week") >= 1))
+    feed = res.upsert_games(_feed(spark, data_dir)).join(
+        listed.select("league_code", "season").distinct(), ["league_code", "season"], "left_semi")
+    feed = materialize(feed.withColumn("game_date", parse_date("game_date")))
+    schedule, results = (canonicalize(games, teams, ["home", "visitor"], rule=combined_name_map) for games in (listed, feed))
+    games = materialize(reconcile_games(schedule, results))
+    written(games.where(F.col("outcome") != "agree"), out_dir, "schedule_disagreements")
+    return games
+
+
+def forecast_standings(spark: SparkSession, data_dir: str, season: int = 2026, model: str = "classical") -> DataFrame:
+    """Standings of a running season so far and how they are likely to end.
+
+    Games with an unknown team, or one team on both sides, are left out.
+    """
+    games = materialize(res.upsert_games(_feed(spark, data_dir)).where(F.col("season") == season))
+    games = canonicalize(games, read_table(spark, data_dir, "teams"), ["home", "visitor"], rule=team_map)
+    chances = standings.newest_chances(read_table(spark, data_dir, "predictions"), model)
+    return standings.forecast_standings(games.where(F.col("home") != F.col("visitor")), chances)

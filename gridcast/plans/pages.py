@@ -14,8 +14,9 @@ from gridcast.functions import (
 )
 from gridcast.operators import schedule as sch
 from gridcast.operators import stats as st
-from gridcast.operators.matchups import build_features
-from gridcast.session import materialize
+from gridcast.operators.gaps import fill_gaps, read_marked_lengths
+from gridcast.operators.matchups import build_features, complete_rows
+from gridcast.session import materialize, scratch_path
 from gridcast.sources.pages import extract_schedule_rows
 from gridcast.sources.tables import read_table, written
 
@@ -163,6 +164,37 @@ def build_scoring_features(spark: SparkSession, data_dir: str, first_week: int =
                     out_dir, "scoring_features")
 
 
+def fill_profile_gaps(spark: SparkSession, data_dir: str, final_week: int = 14, first_week: int = 15,
+                      out_dir: str | None = None) -> DataFrame:
+    """Team profiles without gaps, and where each value comes from.
+
+    Rows that name no team of the dictionary are left out.  Writes the filled
+    profiles, the training and scoring features built from them, and how many
+    training games were complete before and after.  Features without any
+    number are in the profiles (as null), but not in the games.
+    """
+    out_dir = out_dir or scratch_path(spark, "filled")
+    cells = read_marked_lengths(latest_cells(spark, data_dir))
+    known = _teams(spark, data_dir).select("league_code", F.col("name").alias("team"))
+    own = materialize(st.team_profiles(cells).join(known, ["league_code", "team"], "left_semi"))
+    filled = written(fill_gaps(own), out_dir, "filled_profiles")
+
+    games = materialize(listed_games(spark, data_dir))
+    columns = GAME_KEY + ["week", "date_text", "home", "visitor"]
+    usable = filled.where(F.col("value").isNotNull())
+    before, after = (materialize(st.profile_maps(p)) for p in (
+        usable.withColumn("value", F.when(F.col("source") == "own", F.col("value"))), usable))
+    training = sch.training_games(games, final_week)
+    features = written(build_features(training, after, ["league_code", "season"], columns, True), out_dir, "training_features")
+    written(build_features(sch.upcoming_games(games, first_week), after, ["league_code", "season"], columns, False),
+            out_dir, "scoring_features")
+    unfilled = build_features(training, before, ["league_code", "season"], columns, True)
+    report = [rows.agg(F.lit(profiles).alias("profiles"), F.count("*").alias("complete_games"))
+              for profiles, rows in (("own", complete_rows(unfilled)), ("filled", complete_rows(features)))]
+    written(report[0].unionByName(report[1]), out_dir, "complete_games")
+    return filled
+
+
 def stat_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each team statistic between consecutive fetches of a source."""
     pages = read_table(spark, data_dir, "stat_pages")

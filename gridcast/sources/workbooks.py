@@ -1,7 +1,7 @@
 """Folders of spreadsheet workbooks read into one table.
 
-Each ``.xlsx`` file is read on an executor (``binaryFile`` source, then
-``mapInPandas``): the first sheet's first row is the header, every later
+Each workbook, a file of a folder or a row of a stored table, is read on an
+executor (``mapInPandas``): the first sheet's first row is the header, every later
 row one record.  Cells come out as text; naming, typing and the union of
 all files happen in Spark against the schema the caller gives.
 """
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcast.functions import strip_key
 from gridcast.session import ship_package
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-CELL_SCHEMA = "path string, row_no int, header array<string>, cells array<string>"
+CELL_SCHEMA = "path string, row_no int, header array<string>, cells array<string>, problem string"
 
 
 def _column_index(ref: str) -> int:
@@ -97,28 +98,41 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows = first_sheet_rows(bytes(content))
-            if not rows:
+            try:
+                rows = first_sheet_rows(bytes(content)) if content is not None else []
+                problem = None if rows else "empty"
+            except Exception as error:  # A broken file can fail anywhere; it is reported, the others are read.
+                rows, problem = [], f"unreadable: {type(error).__name__}"
+            if problem:
+                out.append((path, 0, [], [], problem))
                 continue
             header = unique_header(rows[0])
             width = len(header)
             for r, cells in enumerate(rows[1:], start=1):
-                out.append((path, r, header, (cells + [None] * width)[:width]))
-        yield pd.DataFrame.from_records(out, columns=["path", "row_no", "header", "cells"])
+                out.append((path, r, header, (cells + [None] * width)[:width], None))
+        yield pd.DataFrame.from_records(out, columns=["path", "row_no", "header", "cells", "problem"])
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: StructType | str,
-                   pattern: str = "*.xlsx") -> DataFrame:
-    """One row per data row of every workbook in ``folder``: the source
-    ``path``, the ``row_no`` and the schema's columns, matched to header
-    names and cast (null when a workbook lacks the column or a cell does not
-    convert)."""
-    ship_package(spark)
+def parse_workbooks(files: DataFrame, schema: StructType | str) -> DataFrame:
+    """One row per data row of every workbook: its ``path``, the ``row_no`` and
+    the schema's columns, matched to header names, without outer white space
+    and cast (null when a workbook lacks the column or a cell does not convert).
+
+    ``files`` has a ``path`` and the ``content`` of each.  A file that is empty
+    or can't be read gives one row, number 0, that names the ``problem``.
+    """
+    ship_package(files.sparkSession)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    cells = files.select("path", "content").mapInPandas(_parse, CELL_SCHEMA)
+    named = cells.select("path", "row_no", F.map_from_arrays("header", "cells").alias("m"), "problem")
+    cols = [strip_key(F.element_at("m", F.lit(f.name))).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return named.select("path", "row_no", *cols, "problem")
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: StructType | str,
+                   pattern: str = "*.xlsx") -> DataFrame:
+    """Rows of every workbook in ``folder``, as by ``parse_workbooks``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    cells = files.mapInPandas(_parse, CELL_SCHEMA)
-    named = cells.select("path", "row_no", F.map_from_arrays("header", "cells").alias("m"))
-    cols = [F.element_at("m", F.lit(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    return named.select("path", "row_no", *cols)
+             .option("recursiveFileLookup", "true").load(folder))
+    return parse_workbooks(files, schema)

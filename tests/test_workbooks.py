@@ -4,7 +4,8 @@ import os
 import tempfile
 import zipfile
 
-from gridcast.sources.workbooks import read_workbooks
+from gridcast.plans.feed import ingest_workbooks
+from gridcast.sources.workbooks import parse_workbooks, read_workbooks
 
 SHEET = ('<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
          '<sheetData>{rows}</sheetData></worksheet>')
@@ -42,3 +43,25 @@ def test_read_workbooks(spark):
     rows = sorted((os.path.basename(r["path"]), r["row_no"], r["Team"], r["Yds"])
                   for r in read_workbooks(spark, folder, "Team string, Yds int").collect())
     assert rows == [("a.xlsx", 1, "Team 03", 1204), ("a.xlsx", 2, "Team 11", None), ("b.xlsx", 1, "X", None)]
+
+
+def test_broken_files_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="books-test-")
+    _book(os.path.join(folder, "a.xlsx"), '<row r="1"><c r="A1" t="s"><v>0</v></c></row>'
+                                          '<row r="2"><c r="A2" t="inlineStr"><is><t> X </t></is></c></row>')
+    with open(os.path.join(folder, "a.xlsx"), "rb") as fh:
+        whole = fh.read()
+    files = spark.createDataFrame([("whole", whole), ("half", whole[:len(whole) // 2]), ("none", None)],
+                                  "path string, content binary")
+    rows = sorted(tuple(r) for r in parse_workbooks(files, "Team string").collect())
+    assert rows == [("half", 0, None, "unreadable: BadZipFile"), ("none", 0, None, "empty"), ("whole", 1, "X", None)]
+
+
+def test_stored_workbooks_hold_the_games_of_the_feed(spark, sf_dir):
+    games = ingest_workbooks(spark, sf_dir).toPandas()
+    assert not games.duplicated(["path", "row_no"]).any()
+    read = games[games["problem"].isna()]
+    files = spark.read.parquet(f"{sf_dir}/workbooks.parquet").select("path").distinct().count()
+    assert read["path"].nunique() + (~games["problem"].isna()).sum() == files
+    assert read["Week"].between(1, 14).all() and (read["Home"] == read["Home"].str.strip()).all()
+    assert read["Home_pts"].notna().mean() > 0.9
