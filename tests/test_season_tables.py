@@ -1,5 +1,6 @@
 """Season tables refreshed page by page hold the rows that the batch jobs give."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -23,20 +24,22 @@ def refreshed(spark, odd_dir, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("season-tables"))
     teams = read_table(spark, odd_dir, "teams").select("league_code", "name", "priority")
 
-    def land(condition):
+    def land(condition, tables="tables"):
         for name in ("stat_pages", "schedule_pages"):
             read_table(spark, odd_dir, name).where(condition).write.mode("append").parquet(f"{root}/{name}")
-        run()
+        run(tables)
 
-    def run():
+    def run(tables):
         S.run_season_tables(S.read_page_stream(spark, f"{root}/stat_pages", f"{root}/schedule_pages"), teams,
-                            f"{root}/tables", f"{root}/checkpoint")
+                            f"{root}/{tables}", f"{root}/checkpoint")
 
     land("fetched_at < '2026-11-20'")
     # Pages of the past season arrive once more with the new ones.
-    land("fetched_at >= '2026-11-20' or season = 2025")
-    run()
-    return f"{root}/tables"
+    land("fetched_at >= '2026-11-20' and fetched_at < '2026-12-10' or season = 2025")
+    S.compact_season_tables(spark, f"{root}/tables", f"{root}/compacted")
+    land("fetched_at >= '2026-12-10'", "compacted")
+    run("compacted")
+    return f"{root}/compacted"
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
@@ -46,11 +49,17 @@ def test_tables_equal_batch_jobs(spark, odd_dir, refreshed, name):
 
 
 def test_pages_are_parsed_once(spark, refreshed):
-    for name in ("stat_rows", "schedule_rows"):
-        batches = spark.read.parquet(f"{refreshed}/{name}").groupBy("page_id").agg(F.count_distinct("batch_id").alias("n"))
+    before = refreshed.replace("compacted", "tables")
+    for folder, name in ((before, "stat_rows"), (before, "schedule_rows"), (refreshed, "schedule_rows")):
+        batches = spark.read.parquet(f"{folder}/{name}").groupBy("page_id").agg(F.count_distinct("batch_id").alias("n"))
         assert batches.where("n > 1").count() == 0 < batches.count()
 
 
+def test_past_batches_are_merged(spark, refreshed):
+    for name in (*S.ADDED, *S.REPLACED):
+        assert {int(f.split("=")[1]) for f in os.listdir(f"{refreshed}/{name}") if "=" in f} == {S.MERGED, 1, 2}
+
+
 def test_sizes(spark, refreshed):
     sizes = {(r.table_name, r.league_code, r.season): (r["rows"], r.missing) for r in S.season_table_sizes(spark, refreshed).collect()}
     games = Counter()
