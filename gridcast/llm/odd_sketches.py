@@ -8,11 +8,15 @@ a sketch is a bitmap in which every MinHash value flips one bit, so equal
 values cancel out between two sketches, and the bits in which they differ
 count the unequal ones.  Only sets that are alike by their sketches have
 their texts read and are compared in full.
+
+Copies of one text may be more than a task can hold.  They are joined through
+a few of them that every task gets, and not by comparing all with all.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ BITS = 512
 SLACK = 6.5
 #: Sketches, and shingles of whole sets, that one block of a large cluster holds, about.
 BLOCK_SKETCHES, BLOCK_SHINGLES = 20_000, 2_000_000
+#: Sets that every block of a large cluster holds.
+GUIDES = 8
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(5).integers(1 << 63, size=BANDS * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,18 +122,52 @@ def linked_sets(sets: list[np.ndarray], percent: int):
     return confirm
 
 
-def in_blocks(members: DataFrame, weight: str, most: int) -> DataFrame:
-    """Deal the rows of each ``component`` to tasks ``i``, ``j``.
+def joined_sets(members: DataFrame, weight: str, most: int, look: Callable[[DataFrame], DataFrame],
+                groups: DataFrame | None = None) -> DataFrame:
+    """``id`` and ``component`` of the sets that links join, of any number.
+
+    ``members`` has ``set_id``, ``row``, ``component`` and ``weight``; only sets
+    of one component can link.  ``look`` takes sets with their task (columns
+    ``component``, ``i`` and ``j``) and gives a pair ``a``, ``b`` for each set
+    and one that links lead to within the task.
 
-    A component whose ``weight`` exceeds ``most`` is cut into blocks, and any
-    two of them meet in one task; the others have one task.
+    A component heavier than ``most`` is cut into blocks.  Each block also gets
+    the same few guides, so that copies of one text, however many, are joined
+    through them in one pass.  Then only sets outside of the largest joined
+    part still have to meet the others.  With ``groups``, rows like those of
+    ``members`` in which any two sets that link share a ``component``, they
+    meet within these smaller groups.
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"), F.count("*").alias("sets"))
-    block = F.pmod(F.hash("set_id"), F.col("blocks"))
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), b -> b != block))"))
-    return (members.join(blocks.where("sets > 1"), "component").withColumn("block", block).withColumn("other", other)
-            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-            .drop("blocks", "sets", "block", "other"))
+    sizes = (members.groupBy("component").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"), F.count("*").alias("sets"))
+             .where("sets > 1").drop("sets"))
+    dealt = stored(members.join(sizes, "component").withColumn("i", F.pmod(F.hash("set_id"), F.col("blocks")))
+                   .withColumn("j", F.col("i")), "dealt-sets")
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return components(stored(look(dealt), "links"))
+
+    chosen = F.array(*[F.min_by("set_id", F.xxhash64("set_id", F.lit(n))) for n in range(GUIDES)])
+    guides = large.groupBy("component").agg(F.array_distinct(chosen).alias("guides")).select(
+        "component", F.explode("guides").alias("set_id"))
+    guides = (large.join(guides, ["component", "set_id"])
+              .withColumn("i", F.explode(F.expr("filter(sequence(0, blocks - 1), b -> b != i)"))).withColumn("j", F.col("i")))
+    links = stored(look(stored(dealt.unionByName(guides), "guided-sets")), "links")
+
+    parts = components(links).select(F.col("id").alias("set_id"), F.col("component").alias("part"))
+    open_ = large if groups is None else groups.join(large.select("set_id"), "set_id", "left_semi")
+    open_ = stored(open_.select("component", "set_id", "row", weight).join(parts, "set_id", "left")
+                   .withColumn("part", F.coalesce("part", "set_id")), "joined-parts")
+    blocks = (open_.groupBy("component", "part").agg(F.sum(weight).alias("weight"))
+              .groupBy("component").agg(F.max(F.struct("weight", "part")).alias("main"), F.sum("weight").alias("total"))
+              .where("total > main.weight")
+              .select("component", F.col("main.part").alias("main"), (F.col("total") <= most).alias("fits"),
+                      F.ceil((F.col("total") - F.col("main.weight")) / most).cast("int").alias("rest_blocks"),
+                      F.ceil(F.col("main.weight") / most).cast("int").alias("main_blocks")))
+    own = F.expr("if(fits, 0, if(part = main, rest_blocks + pmod(hash(set_id), main_blocks), pmod(hash(set_id), rest_blocks)))")
+    met = F.expr("if(fits, array(0), filter(sequence(0, if(part = main, 0, main_blocks) + rest_blocks - 1), b -> b != own))")
+    again = (open_.join(blocks, "component").withColumn("own", own).withColumn("met", F.explode(met))
+             .select("component", "set_id", "row", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")))
+    return components(links.union(stored(look(stored(again, "open-sets")), "links")))
 
 
 def sketched_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str] | None = None,
@@ -166,10 +206,10 @@ def sketched_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str]
     one_each = narrow(classes.select("row"))
 
     # Sets that meet in a band, directly or through others.
-    keys = rows.join(one_each, "row", "left_semi").select("set_id", F.explode("keys").alias("key"))
+    keys = rows.join(one_each, "row", "left_semi").select("set_id", "row", F.explode("keys").alias("key"))
     lowest = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    met = components(keys.join(lowest, "key").select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-
+    bands = stored(keys.join(lowest, "key").select("set_id", "row", "key", "low"), "shared-bands")
+    met = components(bands.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
     ship_package(spark)
 
     def alike(group: pa.Table) -> pa.Table:
@@ -177,21 +217,23 @@ def sketched_duplicates(docs: DataFrame, percent: int = PERCENT, keep: list[str]
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
         return pa.table({"a": ids, "b": ids[reached(sketches, most)]})
 
-    asked = stored(classes.select("set_id", "row", "n").join(met, F.col("set_id") == F.col("id")).drop("id"), "band-clusters")
-    sketched = rows.select("row", "sketch").join(narrow(asked), "row").withColumn("one", F.lit(1))
-    close = components(stored(in_blocks(sketched.drop("n"), "one", BLOCK_SKETCHES).groupBy("component", "i", "j")
-                              .applyInArrow(alike, "a long, b long"), "alike-sketches"))
-
     def compare(group: pa.Table) -> pa.Table:
         ids = np.asarray(group["set_id"])
         sets = [shingles(text, words_each) for text in group["text"].to_pylist()]
         sketches = np.frombuffer(b"".join(odd_sketch(samples(s)) for s in sets), np.uint64).reshape(len(ids), -1)
         return pa.table({"a": ids, "b": ids[reached(sketches, most, linked_sets(sets, percent))]})
 
-    chosen = stored(in_blocks(asked.drop("component").join(close, F.col("set_id") == F.col("id")).drop("id"), "n", BLOCK_SHINGLES),
-                    "alike-clusters")
-    tasks = numbered.select("row", "text").join(narrow(chosen), "row")
-    merged = components(stored(tasks.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long"), "confirmed-links"))
+    def look(table: DataFrame, column: str, run: Callable[[pa.Table], pa.Table]) -> Callable[[DataFrame], DataFrame]:
+        """Read ``column`` for the sets of each task and ``run`` the task on it."""
+        return lambda tasks: (table.select("row", column).join(narrow(tasks.select("row", "set_id", "component", "i", "j")), "row")
+                              .groupBy("component", "i", "j").applyInArrow(run, "a long, b long"))
+
+    def clustered(found: DataFrame) -> DataFrame:
+        return classes.select("set_id", "row", "n", F.lit(1).alias("one")).join(found, F.col("set_id") == F.col("id")).drop("id")
+
+    by_band = bands.select("set_id", "row", F.col("key").alias("component"), F.lit(1).alias("one"))
+    close = joined_sets(clustered(met), "one", BLOCK_SKETCHES, look(rows, "sketch", alike), by_band)
+    merged = joined_sets(clustered(close), "n", BLOCK_SHINGLES, look(numbered, "text", compare))
 
     named = (classes.join(merged, F.col("set_id") == F.col("id"), "left")
              .select(F.col("set_id").alias("class"), "doc_id", F.coalesce("component", "set_id").alias("component")))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from gridcast.llm import hard_negatives as hard
 from gridcast.llm import odd_sketches as odd
@@ -81,6 +82,29 @@ def test_sketched_duplicates(docs, rows, no_docs, block, monkeypatch):
     assert sketched_duplicates(no_docs).count() == 0
 
 
+def test_copies_are_joined_without_comparing_all_blocks(spark):
+    """Numbers link if they are at most 10 apart: 3000 close ones, a chain, and some far from all."""
+    numbers = [i % 11 for i in range(3000)] + [20, 30, 39, 48] + [1000, 2000, 2007]
+    members = spark.createDataFrame([(i, i, 5, 1, x) for i, x in enumerate(numbers)],
+                                    "set_id long, row long, component long, one int, x int")
+    looked = []
+
+    def look(tasks):
+        looked.append(tasks.count())
+
+        def run(group):
+            x, ids = np.asarray(group["x"]), np.asarray(group["set_id"])
+            near = [np.flatnonzero(abs(x - own) <= 10) for own in x]
+            return pa.table({"a": np.repeat(ids, [len(n) for n in near]), "b": ids[np.concatenate(near)]})
+
+        return (tasks.select("set_id", "component", "i", "j").join(members.select("set_id", "x"), "set_id")
+                .groupBy("component", "i", "j").applyInArrow(run, "a long, b long"))
+
+    found = dict(map(tuple, odd.joined_sets(members, "one", 100, look).collect()))
+    assert all(found[i] == 0 for i in range(3004)) and 3004 not in found and found[3005] == found[3006] == 3005
+    assert sum(looked) < 4 * len(numbers)  # all pairs of 31 blocks would take 30 times as many
+
+
 def test_sketches_of_linked_sets_are_alike():
     rng = random.Random(6)
     most, far = odd.most_different(85), 0
