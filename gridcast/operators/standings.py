@@ -63,7 +63,9 @@ def forecast_standings(games: DataFrame, chances: DataFrame) -> DataFrame:
     table = stored(sides.groupBy("league_code", "team").agg(
         F.count_if(played & (F.col("margin") > 0)).alias("wins"), F.count_if(played & (F.col("margin") == 0)).alias("ties"),
         F.count_if(played & (F.col("margin") < 0)).alias("losses"), F.count_if(~played).alias("open_games"),
-        F.coalesce(F.sum(F.when(~played, F.col("chance"))), F.lit(0.0)).alias("chances")), "standings")
+        # Decimals add up to the same sum in any order of the rows.
+        F.coalesce(F.sum(F.when(~played, F.col("chance").cast("decimal(20,18)"))).cast("double"), F.lit(0.0))
+        .alias("chances")), "standings")
 
     def share(key: tuple, teams: pd.DataFrame, games: pd.DataFrame) -> pd.DataFrame:
         league, task = key
