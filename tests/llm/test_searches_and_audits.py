@@ -53,6 +53,12 @@ def test_hard_negatives(spark, block, monkeypatch):
     assert mine_hard_negatives(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_anchors_travel_to_blocks_without_a_broadcast(spark):
+    table = spark.createDataFrame(vectors(100), "vec_id long, embedding array<float>, label int")
+    plan = mine_hard_negatives(table, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_cover_tree_skips_clusters_that_cannot_hold_an_answer():
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 16)) * 100
