@@ -29,8 +29,7 @@ def parse_schedule_pages(pages: DataFrame, usable_only: bool = True) -> DataFram
     p = pages.where(F.col("html").isNotNull())
     if usable_only:
         p = p.where(F.col("http_status") == 200)
-    rows = extract_schedule_rows(spread(p.select("page_id", *keep, "html")), keep=keep)
-    return rows.dropDuplicates(["page_id", "section_no", "row_no"])
+    return extract_schedule_rows(spread(p.select("page_id", *keep, "html")), keep=keep, once=True, markup=False)
 
 
 def sections(parsed: DataFrame) -> DataFrame:
