@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def standard_scale(long: DataFrame, part: str = "part", train: str = "train") ->
     stats = long.where(F.col(part) == train).groupBy("feature").agg(
         F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
     sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
-    return (long.join(stats, "feature", "left")
+    return (long.join(F.broadcast(stats), "feature", "left")
             .withColumn("scaled", (F.col("value") - F.col("_mean")) / sd)
             .drop("_mean", "_sd"))
 
@@ -35,7 +36,7 @@ def maxabs_scale_clip(long: DataFrame, part: str = "part", train: str = "train")
     stats = long.where(F.col(part) == train).groupBy("feature").agg(
         F.max(F.abs("value")).alias("_m"))
     m = F.when(F.col("_m") == 0, F.lit(1.0)).otherwise(F.col("_m"))
-    return (long.join(stats, "feature", "left")
+    return (long.join(F.broadcast(stats), "feature", "left")
             .withColumn("scaled", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("value") / m)))
             .drop("_m"))
 
@@ -58,7 +59,7 @@ def pca_project(vectors: DataFrame, k: int, part: str = "part", train: str = "tr
     train_rows = vectors.where(F.col(part) == train)
     dim = len(train_rows.select("vec").first()["vec"])
     k = min(k, dim)
-    mean = train_rows.select(F.array(*[F.avg(vector_to_array("vec")[i]) for i in range(dim)]).alias("m")).first()["m"]
+    mean = train_rows.select(Summarizer.mean(F.col("vec")).alias("m")).first()["m"]
     centred = vectors.withColumn("cvec", array_to_vector(F.zip_with(
         vector_to_array("vec"), F.array(*[F.lit(float(x)) for x in mean]), lambda a, b: a - b)))
     model = PCA(k=k, inputCol="cvec", outputCol="pcs").fit(centred.where(F.col(part) == train))
