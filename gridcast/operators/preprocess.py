@@ -43,10 +43,12 @@ def maxabs_scale_clip(long: DataFrame, part: str = "part", train: str = "train")
 
 def to_vectors(long: DataFrame, keys: list[str], names: list[str], value: str = "scaled") -> DataFrame:
     """Pack each row's values into a vector in the fixed order ``names``."""
-    packed = long.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", value))).alias("_m"))
-    arr = F.array(*[F.element_at("_m", F.lit(n)) for n in names])
-    return packed.select(*keys, array_to_vector(arr).alias("vec"))
+    place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("feature"))
+    packed = long.select(*keys, F.struct(place.alias("place"), F.col(value).alias("value")).alias("_v")).where("_v.place > 0")
+    packed = packed.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_v"))
+    whole = F.col("_v.place") == F.sequence(F.lit(1).cast("long"), F.lit(len(names)).cast("long"))
+    missing = F.raise_error(F.lit("a row lacks a feature or has it twice"))
+    return packed.select(*keys, array_to_vector(F.when(whole, F.col("_v.value")).otherwise(missing)).alias("vec"))
 
 
 def pca_project(vectors: DataFrame, k: int, part: str = "part", train: str = "train") -> tuple[DataFrame, list]:

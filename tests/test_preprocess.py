@@ -39,6 +39,15 @@ def test_maxabs_clip(spark):
     assert got == {1: 0.0, 2: 0.5, 3: 1.0, 4: 0.0, 5: 1.0}
 
 
+def test_vectors_are_packed_without_a_map(spark):
+    long = spark.createDataFrame([(1, "b", 2.0), (1, "a", 1.0), (1, "x", 9.0)],
+                                 "game_id long, feature string, scaled double")
+    vectors = pp.to_vectors(long, ["game_id"], ["b", "a"])
+    assert vectors.where("game_id = 1").first()["vec"].toArray().tolist() == [2.0, 1.0]
+    # A map would be built again for every feature that is looked up in it.
+    assert "map_from_entries" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pca_centred_uncorrelated_and_signed(spark):
     long, _ = _long(spark, n=200, d=5)
     vectors = pp.to_vectors(long.withColumnRenamed("value", "scaled"), ["game_id", "part"],
