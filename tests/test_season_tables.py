@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 from gridcast.plans import pages
+from gridcast.session import ship_package
 from gridcast.sources.tables import read_table
 from gridcast.streaming import season_tables as S
 from pyspark.sql import functions as F
@@ -66,3 +67,10 @@ def test_sizes(spark, refreshed):
     for r in S.read_season_table(spark, refreshed, "games").collect():
         games["games", r.league_code, r.season] += 1
     assert {k: n for k, (n, _) in sizes.items() if k[0] == "games"} == games and {k[0] for k in sizes} == set(BATCH_JOBS)
+
+
+def test_package_is_sent_once_to_an_application(spark):
+    """A cluster refuses a second file of the same name, so sessions of streams must not send it again."""
+    for session in (spark, spark.newSession(), spark.newSession()):
+        ship_package(session)
+    assert [os.path.basename(path) for path in spark.sparkContext.listFiles].count("gridcast.zip") == 1
